@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -60,3 +61,19 @@ def run_folder(spark: SparkSession, name: str) -> str:
 def unique_table_name(prefix: str) -> str:
     """A catalog name that cannot clash with another run's table."""
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def sql_settings(spark: SparkSession, settings: dict):
+    """Apply SQL settings for the duration of a block, then restore them."""
+    old = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
