@@ -74,16 +74,16 @@ def append_batch(df: DataFrame, name: str, root: str, batch_column: str = "load_
     """Append ``df`` to table ``name`` as one new load batch.
 
     The table is partitioned by ``batch_column``; every call writes a new
-    batch folder, so running twice appends twice.  Returns the batch id and
-    the rows of that batch read back from the table.
+    batch, so running twice appends twice.  A new table is created under
+    ``root``; an existing one keeps its own location.  Returns the batch id
+    and the rows of that batch read back from the table.
     """
     spark = df.sparkSession
-    path = f"{root.rstrip('/')}/{name}"
     batch = uuid.uuid4().hex
-    df.withColumn(batch_column, F.lit(batch)).write.mode("append").partitionBy(batch_column).parquet(path)
+    rows = df.withColumn(batch_column, F.lit(batch))
+    writer = rows.write.mode("append").format("parquet").partitionBy(batch_column)
     if not spark.catalog.tableExists(name):
-        spark.catalog.createTable(name, path=path, source="parquet")
-    spark.sql(f"ALTER TABLE {_quote(name)} RECOVER PARTITIONS")
-    spark.catalog.refreshTable(name)
+        writer = writer.option("path", f"{root.rstrip('/')}/{name}")
+    writer.saveAsTable(name)
     appended = spark.table(name).filter(F.col(batch_column) == batch).drop(batch_column)
     return batch, appended

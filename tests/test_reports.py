@@ -1,17 +1,42 @@
-"""Report jobs against their plain-SQL statements, run by DuckDB."""
+"""Jobs against their plain-SQL statements, run by DuckDB."""
 
 from __future__ import annotations
 
 import duckdb
 import pytest
 
-from farebox.plans import reference_sql, reports
+from farebox.models import tip_model
+from farebox.plans import models, quality, reference_sql, reference_sql_names, reports, warehouse
 from farebox.sources.tables import TRIP_TABLES, table_path
 
 from conftest import as_multiset
 
 TABLES = TRIP_TABLES + ("taxi_zones",)
 
+JOBS = {
+    "stage_trips": models.stage_trips,
+    "union_services": models.union_services,
+    "fact_trips": models.fact_trips,
+    "fact_fhv_trips": models.fact_fhv_trips,
+    "known_zone_trips": models.known_zone_trips,
+    "service_share": models.service_share,
+    "trips_per_month": models.trips_per_month,
+    "fact_reconciliation": models.fact_reconciliation,
+    "dim_zones": models.dim_zones,
+    "create_table_as": warehouse.create_table_as,
+    "partitioned_trips": warehouse.partitioned_trips,
+    "clustered_trips": warehouse.clustered_trips,
+    "partition_stats": warehouse.partition_stats,
+    "warehouse_layouts": warehouse.warehouse_layouts,
+    "fhv_warehouse_layouts": warehouse.fhv_warehouse_layouts,
+    "lake_to_warehouse": warehouse.lake_to_warehouse,
+    "load_months": warehouse.load_months,
+    "cleaning_audit": quality.cleaning_audit,
+    "trip_quality_report": quality.trip_quality_report,
+    "batch_profile": quality.batch_profile,
+    "tip_feature_table": tip_model.tip_feature_table,
+}
+
 COMPARED = [
     "trips_in_window",
     "max_distance_per_day",
@@ -42,11 +67,19 @@ def duck(folder: str, sql: str):
     return con.execute(sql).fetchall()
 
 
-@pytest.mark.parametrize("name", COMPARED)
+def _job(name):
+    return JOBS.get(name) or getattr(reports, name)
+
+
+def test_every_statement_has_a_job():
+    assert set(reference_sql_names()) == set(COMPARED) | set(JOBS)
+
+
+@pytest.mark.parametrize("name", COMPARED + sorted(JOBS))
 @pytest.mark.parametrize("scale", ["small", "odd"])
-def test_report_matches_sql(spark, request, name, scale):
+def test_job_matches_sql(spark, request, name, scale):
     folder = request.getfixturevalue(scale)
-    got = getattr(reports, name)(spark, folder).collect()
+    got = _job(name)(spark, folder).collect()
     want = duck(folder, reference_sql(name))
     assert as_multiset(got) == as_multiset(want)
 
