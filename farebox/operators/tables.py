@@ -64,7 +64,11 @@ def replace_table(
         writer = writer.partitionBy(*writer_cols)
     writer.save(path)
     spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
-    spark.catalog.createTable(name, path=path, source="parquet")
+    # The schema is declared, so creating the table reads no file footers.
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+    partitioned = f" PARTITIONED BY (`{partition_by}`)" if partition_by else ""
+    location = path.replace("'", "\\'")
+    spark.sql(f"CREATE TABLE {_quote(name)} ({columns}) USING parquet{partitioned} LOCATION '{location}'")
     if partition_by:
         spark.sql(f"ALTER TABLE {_quote(name)} RECOVER PARTITIONS")
     return spark.table(name)
