@@ -40,26 +40,32 @@ def replace_table(
     partition_by: str | None = None,
     cluster_by: Column | None = None,
     partitions: int | None = None,
+    spread_by: Column | None = None,
+    max_records_per_file: int = 5_000_000,
 ) -> DataFrame:
     """Materialise ``df`` as table ``name`` stored under ``root``.
 
     With ``partition_by`` the table gets one folder per value of that column.
     With ``cluster_by`` every written file is sorted by that key as well.
-    Rows are range-partitioned on the partition (and cluster) key, so a large
-    day is split over several tasks and files instead of one.
+    Rows are range-partitioned on the partition key, the cluster key and
+    ``spread_by`` (a finer column such as the pickup time), so one large day
+    or one hot key value is split over several tasks and files instead of
+    landing whole on one; files hold at most ``max_records_per_file`` rows.
     """
     spark = df.sparkSession
     path = f"{root.rstrip('/')}/{name}/v_{uuid.uuid4().hex}"
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     out = df
     writer_cols = []
+    spread = [spread_by] if spread_by is not None else []
     if partition_by:
-        keys = [F.col(partition_by)] + ([cluster_by] if cluster_by is not None else [])
+        keys = [F.col(partition_by)] + ([cluster_by] if cluster_by is not None else []) + spread
         out = out.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
         writer_cols = [partition_by]
     elif cluster_by is not None:
-        out = out.repartitionByRange(n, cluster_by).sortWithinPartitions(cluster_by)
-    writer = out.write.mode("errorifexists").format("parquet")
+        keys = [cluster_by] + spread
+        out = out.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    writer = out.write.mode("errorifexists").format("parquet").option("maxRecordsPerFile", max_records_per_file)
     if writer_cols:
         writer = writer.partitionBy(*writer_cols)
     writer.save(path)

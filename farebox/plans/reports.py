@@ -100,7 +100,9 @@ def tips_from_zone(spark: SparkSession, folder: str, zone: str = "Pinecrest Comm
             "PULocationID",
             "DOLocationID",
         )
-        .orderBy(F.col("tip").desc_nulls_first())
+        # Trailing keys only break ties (their order is free); they let the
+        # range partitioner split a value shared by many trips, such as 0.
+        .orderBy(F.col("tip").desc_nulls_first(), "PULocationID", "DOLocationID", "dozone")
     )
 
 
@@ -205,7 +207,13 @@ def trips_by_duration(spark: SparkSession, folder: str) -> DataFrame:
         times.duration_whole_hours("pickup_datetime", "dropoff_datetime").alias("duration"),
         "PULocationID",
         "DOLocationID",
-    ).orderBy(F.col("duration").asc_nulls_last())
+    ).orderBy(
+        # Most trips share a few whole-hour values; the pickup and drop-off
+        # times only break ties, so a hot value is range-split over tasks.
+        F.col("duration").asc_nulls_last(),
+        "pickup_datetime",
+        "dropoff_datetime",
+    )
 
 
 def _pickups_per_zone_name(spark: SparkSession, folder: str) -> DataFrame:

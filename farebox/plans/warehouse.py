@@ -61,7 +61,9 @@ def partitioned_trips(
 ) -> DataFrame:
     """Yellow trips as a table with one partition per pickup day."""
     df = _with_pickup_date(_yellow(spark, folder), "tpep_pickup_datetime")
-    return tables.replace_table(df, name, _root(spark, root, "tables"), partition_by="pickup_date")
+    return tables.replace_table(
+        df, name, _root(spark, root, "tables"), partition_by="pickup_date", spread_by=F.col("tpep_pickup_datetime")
+    )
 
 
 def clustered_trips(
@@ -75,6 +77,7 @@ def clustered_trips(
         _root(spark, root, "tables"),
         partition_by="pickup_date",
         cluster_by=F.col("VendorID").asc_nulls_first(),
+        spread_by=F.col("tpep_pickup_datetime"),
     )
 
 
@@ -167,6 +170,7 @@ def fhv_warehouse_layouts(
         root,
         partition_by="pickup_date",
         cluster_by=F.col("affiliated_base_number").asc_nulls_first(),
+        spread_by=F.col("pickup_datetime"),
     )
     layouts = {
         "external": (tables.register_external(spark, "fhv_trips_external", table_path(folder, "fhv_trips")), False),
