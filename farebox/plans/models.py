@@ -141,3 +141,74 @@ def fact_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     parts = [staged(spark, folder, s) for s in ("yellow", "green", "fhv")]
     stacked = parts[0].unionByName(parts[1]).unionByName(parts[2])
     return staging.reconcile(stacked, zones)
+
+
+# --- dashboard tables over the facts -------------------------------------------
+
+
+def daily_zone_revenue(spark: SparkSession, folder: str, years=(2019, 2020)) -> DataFrame:
+    """Trips and fare, tip and total amounts per service, pickup day and
+    pickup zone of the yellow and green facts.
+
+    Facts are aggregated by zone id before the zone name is attached, so the
+    hot pickup zone is combined in every task before the shuffle.
+    """
+    prepare(spark)
+    parts = [staged(spark, folder, s, years) for s in ("yellow", "green")]
+    zones = read_table(spark, folder, "taxi_zones")
+    facts = staging.facts(parts[0].unionByName(parts[1]), zones)
+    return facts.groupBy(
+        "service",
+        F.to_date("pickup_datetime").alias("pickup_date"),
+        "pickup_location_id",
+        "pickup_borough",
+        "pickup_zone",
+    ).agg(
+        F.count("*").alias("trips"),
+        F.sum("fare_amount").alias("fare_amount"),
+        F.sum("tip_amount").alias("tip_amount"),
+        F.sum("total_amount").alias("total_amount"),
+    )
+
+
+def payment_mix_by_month(spark: SparkSession, folder: str, years=(2019, 2020)) -> DataFrame:
+    """Trips per payment type with its share of the month, per service and
+    pickup month of the staged yellow and green trips (NULL type included)."""
+    prepare(spark)
+    parts = [staged(spark, folder, s, years) for s in ("yellow", "green")]
+    per_type = (
+        parts[0]
+        .unionByName(parts[1])
+        .groupBy(
+            "service",
+            F.year("pickup_datetime").alias("year"),
+            F.month("pickup_datetime").alias("month"),
+            "payment_type",
+        )
+        .agg(F.count("*").alias("trips"))
+    )
+    # At most a few payment types per month: the window sums a handful of rows.
+    month_total = F.sum("trips").over(Window.partitionBy("service", "year", "month"))
+    return per_type.withColumn("share", F.col("trips") / month_total)
+
+
+def hourly_pickup_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips per service, weekday (1 = Sunday) and hour of pickup over all four
+    trip tables, raw rows included."""
+    prepare(spark)
+    sources = {
+        "yellow": ("yellow_trips", "tpep_pickup_datetime"),
+        "green": ("green_trips", "lpep_pickup_datetime"),
+        "fhv": ("fhv_trips", "pickup_datetime"),
+        "fhvhv": ("fhvhv_trips", "pickup_datetime"),
+    }
+    out = None
+    for service, (table, ts) in sources.items():
+        part = (
+            read_table(spark, folder, table)
+            .groupBy(F.dayofweek(ts).alias("weekday"), F.hour(ts).alias("hour"))
+            .agg(F.count("*").alias("trips"))
+            .select(F.lit(service).alias("service"), "weekday", "hour", "trips")
+        )
+        out = part if out is None else out.unionByName(part)
+    return out

@@ -35,6 +35,9 @@ JOBS = {
     "trip_quality_report": quality.trip_quality_report,
     "batch_profile": quality.batch_profile,
     "tip_feature_table": tip_model.tip_feature_table,
+    "daily_zone_revenue": models.daily_zone_revenue,
+    "payment_mix_by_month": models.payment_mix_by_month,
+    "hourly_pickup_profile": models.hourly_pickup_profile,
 }
 
 COMPARED = [
