@@ -11,7 +11,6 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # Spark type names of the Arrow types Parquet files store.
@@ -81,8 +80,3 @@ def schema_drift(spark: SparkSession, root: str, expected: StructType, glob: str
             yield pd.DataFrame(out, columns=["file_name", "column_name", "expected", "found"])
 
     return files.mapInPandas(footers, DRIFT_SCHEMA)
-
-
-def drift_files(df: DataFrame) -> DataFrame:
-    """Distinct files named in a drift report."""
-    return df.select("file_name").distinct().orderBy(F.col("file_name"))

@@ -28,6 +28,13 @@ def register_external(
     return spark.table(name)
 
 
+def query_view(df: DataFrame, name: str, sql: str, **args) -> DataFrame:
+    """Register ``df`` as temporary view ``name`` and run parameterised SQL
+    over it (``:param`` markers take ``args``)."""
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.sql(sql, args=args or None)
+
+
 def drop_table(spark: SparkSession, name: str) -> None:
     """Drop a table name; the files of an unmanaged table stay."""
     spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")

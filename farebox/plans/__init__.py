@@ -11,11 +11,11 @@ from pathlib import Path
 _SQL_DIR = Path(__file__).with_name("sql")
 
 
-def reference_sql(name: str) -> str:
+def statement_sql(name: str) -> str:
     """The plain-SQL statement of job ``name``'s result."""
     return (_SQL_DIR / f"{name}.sql").read_text()
 
 
-def reference_sql_names() -> list:
+def statement_names() -> list:
     """Jobs that have a plain-SQL statement."""
     return sorted(p.stem for p in _SQL_DIR.glob("*.sql"))

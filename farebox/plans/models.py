@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farebox.operators import staging, tables
-from farebox.operators.zones import check_unique_key
+from farebox.operators.zones import check_unique_key, join_known_zones
 from farebox.session import prepare, run_folder
 from farebox.sources.tables import read_table
 
@@ -103,8 +103,6 @@ def fact_fhv_trips(spark: SparkSession, folder: str, years=(2019,), root: str |
 
 def known_zone_trips(spark: SparkSession, folder: str) -> DataFrame:
     """All yellow trips whose two ends are known zones, zone names attached."""
-    from farebox.operators.zones import join_known_zones
-
     prepare(spark)
     yellow = read_table(spark, folder, "yellow_trips")
     joined = join_known_zones(yellow, read_table(spark, folder, "taxi_zones"), "PULocationID", "DOLocationID")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farebox.functions import times
+from farebox.functions.cleaning import all_null, is_in
 from farebox.operators import zones as zone_ops
 from farebox.schemas import GREEN_CSV_COLUMNS
 from farebox.session import prepare
@@ -67,7 +68,7 @@ def trips_by_passengers(
     return (
         green.filter(
             times.in_window("lpep_pickup_datetime", start, end)
-            & F.col("passenger_count").isin(list(sizes))
+            & is_in("passenger_count", sizes)
         )
         .groupBy("passenger_count")
         .agg(F.count("*").alias("trips"))
@@ -128,7 +129,7 @@ def base_trip_count(
     """FHV trips of listed bases whose drop-off time lies in [start, end]."""
     (fhv,) = _tables(spark, folder, "fhv_trips")
     return fhv.filter(
-        times.in_window("dropoff_datetime", start, end) & F.col("dispatching_base_num").isin(list(bases))
+        times.in_window("dropoff_datetime", start, end) & is_in("dispatching_base_num", bases)
     ).agg(F.count("*").alias("trips"))
 
 
@@ -136,7 +137,7 @@ def trips_without_locations(spark: SparkSession, folder: str) -> DataFrame:
     """FHV trips with neither pickup nor drop-off location."""
     (fhv,) = _tables(spark, folder, "fhv_trips")
     return fhv.agg(
-        F.count_if(F.col("PUlocationID").isNull() & F.col("DOlocationID").isNull()).alias("trips")
+        F.count_if(all_null("PUlocationID", "DOlocationID")).alias("trips")
     )
 
 

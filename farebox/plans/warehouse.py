@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.functions import times
+from farebox.functions.cleaning import fill_missing, nonzero
 from farebox.operators import tables
 from farebox.schemas import YELLOW_COLUMNS
 from farebox.session import prepare, run_folder
@@ -52,7 +53,7 @@ def create_table_as(
     """
     yellow = _yellow(spark, folder)
     yellow.createOrReplaceTempView("yellow_trips")
-    df = spark.sql(query) if query else yellow.filter(F.col("fare_amount") != 0)
+    df = spark.sql(query) if query else yellow.filter(nonzero("fare_amount"))
     return tables.replace_table(df, name, _root(spark, root, "tables"))
 
 
@@ -251,10 +252,9 @@ def lake_to_warehouse(
     passenger counts set to 0; returns the rows this run appended."""
     yellow = _yellow(spark, folder).filter(F.col("source_file") == _month_file(year, month))
     before, after = Observation("null_before"), Observation("null_after")
-    rows = (
-        yellow.observe(before, F.count_if(F.col("passenger_count").isNull()).alias("nulls"))
-        .fillna({"passenger_count": 0})
-        .observe(after, F.count_if(F.col("passenger_count").isNull()).alias("nulls"))
+    counted = yellow.observe(before, F.count_if(F.col("passenger_count").isNull()).alias("nulls"))
+    rows = fill_missing(counted, "passenger_count", 0).observe(
+        after, F.count_if(F.col("passenger_count").isNull()).alias("nulls")
     )
     _, appended = tables.append_batch(rows.select(*YELLOW_NAMES), name, _root(spark, root, "warehouse"))
     log.info(

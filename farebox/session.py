@@ -57,11 +57,6 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{base}/farebox/{name}/{uuid.uuid4().hex}"
 
 
-def unique_table_name(prefix: str) -> str:
-    """A catalog name that cannot clash with another run's table."""
-    return f"{prefix}_{uuid.uuid4().hex[:12]}"
-
-
 @contextmanager
 def sql_settings(spark: SparkSession, settings: dict):
     """Apply SQL settings for the duration of a block, then restore them."""

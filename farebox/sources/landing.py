@@ -63,6 +63,15 @@ def landed_lines(spark: SparkSession, root: str, glob: str = "*.csv") -> DataFra
     return split_file_lines(files, root)
 
 
+def read_typed_csv(spark: SparkSession, root: str, layout, glob: str = "*.csv"):
+    """Files of a landing folder parsed under a declared layout, binding
+    cells by each file's header; returns the parse result (typed rows of
+    accepted files, rejected files and the problem report)."""
+    from farebox.sources.csv_lines import parse_files
+
+    return parse_files(landed_lines(spark, root, glob), layout, keep=["file_name"])
+
+
 def file_headers(spark: SparkSession, paths) -> DataFrame:
     """First line of each text file: ``path, header``.
 

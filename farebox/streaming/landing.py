@@ -14,14 +14,17 @@ every file reaches the lake exactly once.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from farebox.schemas import GREEN_LAYOUT, ddl
 from farebox.sources.csv_lines import parse_files
 from farebox.sources.landing import split_file_lines
 
+log = logging.getLogger("farebox")
+
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 LAKE_SCHEMA = ddl(GREEN_LAYOUT.columns) + ", file_name string"
 
@@ -52,6 +55,10 @@ def start_green_landing(
         parsed.rows.write.mode("overwrite").parquet(f"{lake}/batch={batch_id}")
         problems = parsed.problems().join(parsed.rejected.select("file_name"), "file_name", "left_semi")
         problems.write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
+        # One name per rejected file of this batch.
+        rejected = sorted(r.file_name for r in parsed.rejected.select("file_name").collect())
+        if rejected:
+            log.warning("batch %s quarantined %s", batch_id, rejected)
 
     writer = files.writeStream.foreachBatch(convert).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

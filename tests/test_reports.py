@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from farebox.models import tip_model
-from farebox.plans import models, quality, reference_sql, reference_sql_names, reports, warehouse
+from farebox.plans import models, quality, statement_sql, statement_names, reports, warehouse
 from farebox.sources.tables import TRIP_TABLES, table_path
 
 from conftest import as_multiset
@@ -75,7 +75,7 @@ def _job(name):
 
 
 def test_every_statement_has_a_job():
-    assert set(reference_sql_names()) == set(COMPARED) | set(JOBS)
+    assert set(statement_names()) == set(COMPARED) | set(JOBS)
 
 
 @pytest.mark.parametrize("name", COMPARED + sorted(JOBS))
@@ -83,7 +83,7 @@ def test_every_statement_has_a_job():
 def test_job_matches_sql(spark, request, name, scale):
     folder = request.getfixturevalue(scale)
     got = _job(name)(spark, folder).collect()
-    want = duck(folder, reference_sql(name))
+    want = duck(folder, statement_sql(name))
     assert as_multiset(got) == as_multiset(want)
 
 
