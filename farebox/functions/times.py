@@ -84,3 +84,16 @@ def in_window(ts, start: str, end: str) -> Column:
     """``ts`` lies in the closed window ``[start, end]``; a bare date is midnight."""
     c = _col(ts)
     return c.between(F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz"))
+
+
+def filter_days(df, ts: str, from_date: str, to_date: str, partition_col: str = "pickup_date"):
+    """Rows of ``df`` whose ``ts`` falls on a day in ``[from_date, to_date]``.
+
+    When ``df`` carries the day partition column, the same range is also
+    stated on it, so only the matching day folders are listed and read.
+    """
+    cond = on_days(ts, from_date, to_date)
+    if partition_col in df.columns:
+        day = F.col(partition_col)
+        cond = cond & day.between(F.lit(from_date).cast("date"), F.lit(to_date).cast("date"))
+    return df.filter(cond)

@@ -45,15 +45,19 @@ def create_table_as(
     name: str = "yellow_trips_nonzero_fare",
     query: str | None = None,
     root: str | None = None,
+    args: dict | None = None,
 ) -> DataFrame:
     """Materialise a query over the trips as table ``name``, replacing it.
 
-    ``query`` is Spark SQL over a ``yellow_trips`` view; by default the trips
-    whose fare is not 0 (which also drops NULL fares).
+    ``query`` is Spark SQL over a ``yellow_trips`` view, with ``:name``
+    parameters taken from ``args``; by default the trips whose fare is not 0
+    (which also drops NULL fares).
     """
     yellow = _yellow(spark, folder)
-    yellow.createOrReplaceTempView("yellow_trips")
-    df = spark.sql(query) if query else yellow.filter(nonzero("fare_amount"))
+    if query:
+        df = tables.query_view(yellow, "yellow_trips", query, **(args or {}))
+    else:
+        df = yellow.filter(nonzero("fare_amount"))
     return tables.replace_table(df, name, _root(spark, root, "tables"))
 
 
@@ -115,12 +119,6 @@ def _one_row(*frames: DataFrame) -> DataFrame:
     return stacked.agg(*[F.max(c).alias(c) for c in names])
 
 
-def _range_filter(df: DataFrame, partitioned: bool, ts: str, from_date: str, to_date: str) -> DataFrame:
-    if partitioned:
-        return df.filter(F.col("pickup_date").between(F.lit(from_date).cast("date"), F.lit(to_date).cast("date")))
-    return df.filter(times.on_days(ts, from_date, to_date))
-
-
 def warehouse_layouts(
     spark: SparkSession,
     folder: str,
@@ -134,15 +132,15 @@ def warehouse_layouts(
     yellow = _yellow(spark, folder)
     root = _root(spark, root, "tables")
     layouts = {
-        "external": (tables.register_external(spark, "yellow_trips_external", table_path(folder, "yellow_trips")), False),
-        "plain": (tables.replace_table(yellow, "yellow_trips_plain", root), False),
-        "partitioned": (partitioned_trips(spark, folder, "yellow_trips_partitioned", root), True),
-        "clustered": (clustered_trips(spark, folder, "yellow_trips_clustered", root), True),
+        "external": tables.register_external(spark, "yellow_trips_external", table_path(folder, "yellow_trips")),
+        "plain": tables.replace_table(yellow, "yellow_trips_plain", root),
+        "partitioned": partitioned_trips(spark, folder, "yellow_trips_partitioned", root),
+        "clustered": clustered_trips(spark, folder, "yellow_trips_clustered", root),
     }
     rows = []
-    for layout, (df, partitioned) in layouts.items():
+    for layout, df in layouts.items():
         total = df.agg(F.count("*").alias("rows"))
-        in_range = _range_filter(df, partitioned, "tpep_pickup_datetime", from_date, to_date).agg(
+        in_range = times.filter_days(df, "tpep_pickup_datetime", from_date, to_date).agg(
             _distinct_with_null("VendorID").alias("vendors"),
             F.count_if(F.col("VendorID") == vendor).alias("vendor_trips"),
         )
@@ -174,14 +172,14 @@ def fhv_warehouse_layouts(
         spread_by=F.col("pickup_datetime"),
     )
     layouts = {
-        "external": (tables.register_external(spark, "fhv_trips_external", table_path(folder, "fhv_trips")), False),
-        "plain": (tables.replace_table(fhv, "fhv_trips_plain", root), False),
-        "clustered": (clustered, True),
+        "external": tables.register_external(spark, "fhv_trips_external", table_path(folder, "fhv_trips")),
+        "plain": tables.replace_table(fhv, "fhv_trips_plain", root),
+        "clustered": clustered,
     }
     rows = []
-    for layout, (df, partitioned) in layouts.items():
+    for layout, df in layouts.items():
         total = df.agg(F.count("*").alias("rows"))
-        bases = _range_filter(df, partitioned, "pickup_datetime", from_date, to_date).agg(
+        bases = times.filter_days(df, "pickup_datetime", from_date, to_date).agg(
             _distinct_with_null("affiliated_base_number").alias("bases")
         )
         rows.append(_one_row(total, bases).select(F.lit(layout).alias("layout"), "rows", F.coalesce("bases", F.lit(0)).cast("bigint").alias("bases")))
@@ -207,13 +205,13 @@ def layout_report(
     yellow = _yellow(spark, folder)
     root = _root(spark, root, "tables")
     layouts = {
-        "plain": (tables.replace_table(yellow, "yellow_trips_plain", root), False),
-        "partitioned": (partitioned_trips(spark, folder, "yellow_trips_partitioned", root), True),
-        "clustered": (clustered_trips(spark, folder, "yellow_trips_clustered", root), True),
+        "plain": tables.replace_table(yellow, "yellow_trips_plain", root),
+        "partitioned": partitioned_trips(spark, folder, "yellow_trips_partitioned", root),
+        "clustered": clustered_trips(spark, folder, "yellow_trips_clustered", root),
     }
     parts = []
-    for layout, (df, partitioned) in layouts.items():
-        touched = _range_filter(df, partitioned, "tpep_pickup_datetime", from_date, to_date).select(
+    for layout, df in layouts.items():
+        touched = times.filter_days(df, "tpep_pickup_datetime", from_date, to_date).select(
             F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("size")
         ).distinct()
         parts.append(

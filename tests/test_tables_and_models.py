@@ -43,7 +43,9 @@ def test_replacing_a_table_it_reads(spark, small, tmp_path):
     first = warehouse.create_table_as(spark, small, "t_replace", root=str(tmp_path))
     n = first.count()
     spark.table("t_replace").createOrReplaceTempView("previous")
-    again = warehouse.create_table_as(spark, small, "t_replace", query="SELECT * FROM yellow_trips WHERE fare_amount > 5", root=str(tmp_path))
+    again = warehouse.create_table_as(
+        spark, small, "t_replace", query="SELECT * FROM yellow_trips WHERE fare_amount > :low", args={"low": 5}, root=str(tmp_path)
+    )
     assert 0 < again.count() < n
     # The query may read the very table it replaces.
     tables.replace_table(spark.table("t_replace").filter(F.col("fare_amount") > 10), "t_replace", str(tmp_path))
