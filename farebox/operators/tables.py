@@ -53,25 +53,24 @@ def replace_table(
     """Materialise ``df`` as table ``name`` stored under ``root``.
 
     With ``partition_by`` the table gets one folder per value of that column.
-    With ``cluster_by`` every written file is sorted by that key as well.
-    Rows are range-partitioned on the partition key, the cluster key and
-    ``spread_by`` (a finer column such as the pickup time), so one large day
-    or one hot key value is split over several tasks and files instead of
-    landing whole on one; files hold at most ``max_records_per_file`` rows.
+    With ``cluster_by`` every written file is sorted by that key as well, and
+    ``spread_by`` (a finer column such as the pickup time) orders rows after
+    it.  Rows are rebalanced on the partition column: adaptive execution
+    splits a day that is too large for one task into several tasks and files
+    and merges small days, without a sampling pass over the input.  Files
+    hold at most ``max_records_per_file`` rows.
     """
     spark = df.sparkSession
     path = f"{root.rstrip('/')}/{name}/v_{uuid.uuid4().hex}"
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     out = df
     writer_cols = []
-    spread = [spread_by] if spread_by is not None else []
+    order = ([cluster_by] if cluster_by is not None else []) + ([spread_by] if spread_by is not None else [])
     if partition_by:
-        keys = [F.col(partition_by)] + ([cluster_by] if cluster_by is not None else []) + spread
-        out = out.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+        out = out.hint("rebalance", partition_by).sortWithinPartitions(F.col(partition_by), *order)
         writer_cols = [partition_by]
-    elif cluster_by is not None:
-        keys = [cluster_by] + spread
-        out = out.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    elif order:
+        n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        out = out.repartitionByRange(n, *order).sortWithinPartitions(*order)
     writer = out.write.mode("errorifexists").format("parquet").option("maxRecordsPerFile", max_records_per_file)
     if writer_cols:
         writer = writer.partitionBy(*writer_cols)
