@@ -210,3 +210,41 @@ def hourly_pickup_profile(spark: SparkSession, folder: str) -> DataFrame:
         )
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def zone_pair_flows(spark: SparkSession, folder: str, years=(2019, 2020)) -> DataFrame:
+    """Origin-destination matrix of the yellow and green facts: trips, exact
+    median duration (minutes) and exact median distance per pickup and
+    drop-off zone pair."""
+    from farebox.functions.ordinal import exact_middle_by
+    from farebox.functions.times import duration_minutes
+
+    prepare(spark)
+    parts = [staged(spark, folder, s, years) for s in ("yellow", "green")]
+    facts = staging.facts(parts[0].unionByName(parts[1]), read_table(spark, folder, "taxi_zones"))
+    pair = ["pickup_location_id", "dropoff_location_id"]
+    flows = facts.select(
+        *pair,
+        "pickup_zone",
+        "dropoff_zone",
+        duration_minutes("pickup_datetime", "dropoff_datetime").alias("minutes"),
+        "trip_distance",
+    )
+    counts = flows.groupBy(*pair, "pickup_zone", "dropoff_zone").agg(F.count("*").alias("trips"))
+    minutes = exact_middle_by(flows, pair, "minutes").withColumnRenamed("median", "median_minutes")
+    miles = exact_middle_by(flows, pair, "trip_distance").withColumnRenamed("median", "median_distance")
+    return counts.join(minutes, pair, "left").join(miles, pair, "left")
+
+
+def base_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """FHV trips per dispatching base and pickup day, with the day's share of
+    the base's trips in that month."""
+    prepare(spark)
+    fhv = read_table(spark, folder, "fhv_trips")
+    per_day = fhv.groupBy("dispatching_base_num", F.to_date("pickup_datetime").alias("pickup_date")).agg(
+        F.count("*").alias("trips")
+    )
+    # The window runs over the per-day counts of one base and month: at most
+    # 31 rows per group.
+    month = Window.partitionBy("dispatching_base_num", F.trunc("pickup_date", "month"))
+    return per_day.withColumn("month_share", F.col("trips") / F.sum("trips").over(month))

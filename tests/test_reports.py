@@ -38,6 +38,8 @@ JOBS = {
     "daily_zone_revenue": models.daily_zone_revenue,
     "payment_mix_by_month": models.payment_mix_by_month,
     "hourly_pickup_profile": models.hourly_pickup_profile,
+    "zone_pair_flows": models.zone_pair_flows,
+    "base_daily_activity": models.base_daily_activity,
 }
 
 COMPARED = [
@@ -144,3 +146,13 @@ def test_sample_is_reproducible_and_sized(spark, medium):
     total = duck(medium, "SELECT count(*) FROM yellow_trips")[0][0]
     n = a.count()
     assert abs(n - 0.3 * total) <= 4 * (total * 0.3 * 0.7) ** 0.5
+
+
+def test_preview_rows_come_from_the_table(spark, odd):
+    from collections import Counter
+
+    table = Counter(as_multiset(spark.read.parquet(table_path(odd, "yellow_trips")).collect()))
+    for n in (0, 5, 10**9):
+        rows = reports.preview_rows(spark, odd, n).collect()
+        assert len(rows) == min(n, sum(table.values()))
+        assert all(table[r] >= c for r, c in Counter(as_multiset(rows)).items())
