@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from farebox.functions.times import pickup_date
+from farebox.session import sql_settings
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 COUNT_SCHEMA = "pickup_date date, PULocationID bigint, trips bigint, batch_id bigint"
 
 
@@ -33,8 +35,14 @@ def start_daily_zone_pickups(
     checkpoint: str,
     max_files_per_trigger: int = 1,
     available_now: bool = True,
+    rocksdb_state: bool = True,
 ) -> StreamingQuery:
-    """Start the running count over Parquet files arriving in ``source``."""
+    """Start the running count over Parquet files arriving in ``source``.
+
+    With ``rocksdb_state`` the counts are kept in the RocksDB state store,
+    which holds state on local disk instead of the executor heap; the choice
+    is recorded in the checkpoint when the query first starts.
+    """
     trips = (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -51,7 +59,9 @@ def start_daily_zone_pickups(
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    settings = {"spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER} if rocksdb_state else {}
+    with sql_settings(spark, settings):
+        return writer.start()
 
 
 def current_counts(spark: SparkSession, output: str) -> DataFrame:
