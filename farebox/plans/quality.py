@@ -31,7 +31,8 @@ def trip_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     # Identical rows share every flag, so the flags are evaluated once per
     # distinct row and weighted by its number of copies.
     distinct_rows = yellow.groupBy(*yellow.columns).agg(F.count("*").alias("copies"))
-    file_month = F.to_date(F.regexp_extract("source_file", r"(\d{4}-\d{2})", 1), "yyyy-MM")
+    # A file name without a month gives NULL, so all its rows count as late.
+    file_month = F.try_to_timestamp(F.regexp_extract("source_file", r"(\d{4}-\d{2})", 1), F.lit("yyyy-MM")).cast("date")
     pickup_month = F.trunc(F.to_date("tpep_pickup_datetime"), "month")
     seconds = times.duration_seconds("tpep_pickup_datetime", "tpep_dropoff_datetime")
     pu, do = F.col("PULocationID"), F.col("DOLocationID")
