@@ -62,3 +62,14 @@ def test_all_null_and_membership(spark):
     df = spark.createDataFrame([(None, None), (1, None), (None, 2)], "a bigint, b bigint")
     assert df.filter(cleaning.all_null("a", "b")).count() == 1
     assert df.filter(cleaning.is_in("a", [1, 3])).count() == 1
+
+
+def test_command_line_finds_jobs():
+    import pytest
+
+    from farebox.__main__ import find_job
+    from farebox.plans import reports
+
+    assert find_job("top_pickup_zones") is reports.top_pickup_zones
+    with pytest.raises(SystemExit):
+        find_job("no_such_job")
