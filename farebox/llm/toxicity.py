@@ -22,8 +22,8 @@ from farebox.llm.common import bounded_sample, fold
 from farebox.sources.tables import read_table
 
 #: Labelled texts to learn from, per label, and characters used of each.
-TEXTS_PER_LABEL = 3_000
-CHARACTERS_PER_TEXT = 20_000
+TEXTS_PER_LABEL = 2_000
+CHARACTERS_PER_TEXT = 10_000
 
 #: Words of a training sequence; longer texts are cut.
 SEQUENCE_WORDS = 200
@@ -59,9 +59,10 @@ def mark_words(texts: list[list[str]], toxic: list[int]) -> set[str]:
     """
     inside, outside, seen = Counter(), Counter(), set()
     for words, label in zip(texts, toxic):
-        new = {(bool(label), *pair) for pair in zip(["", *words], words)} - seen
-        seen |= new
-        (inside if label else outside).update({f for _, _, w in new for f in features(w)})
+        pairs = {hash((bool(label), *pair)): pair[1] for pair in zip(["", *words], words)}
+        new = {word for pair, word in pairs.items() if pair not in seen}
+        seen.update(pairs)
+        (inside if label else outside).update({f for w in new for f in features(w)})
     share = sum(toxic) / max(1, len(toxic))
     telling = {
         name: n * np.log(n / (n + outside[name]) / share)
