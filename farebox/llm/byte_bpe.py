@@ -158,7 +158,7 @@ class PieceIds:
         if len(self.known) > REMEMBERED_PIECES:
             self.older, self.known = self.known, {}
         ranks, shared = self.merges.ranks, PrefixEncoding(self.merges)
-        for piece in sorted(pieces - self.known.keys()):
+        for piece in sorted(p for p in pieces if p not in self.known):
             ids = self.older.get(piece)
             if ids is None:
                 data = piece.encode("utf-8", "surrogateescape")

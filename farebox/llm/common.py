@@ -7,6 +7,10 @@ from pyspark.sql import DataFrame, functions as F
 from farebox.session import checkpoint_root
 
 
+#: Rows of ids and a few numbers that may be broadcast; some 50 MB.
+BROADCAST_ROWS = 1_000_000
+
+
 def materialised(df: DataFrame) -> DataFrame:
     """``df`` written once to the shared checkpoint folder, so later steps reread it."""
     checkpoint_root(df.sparkSession)
@@ -32,3 +36,14 @@ def bounded_sample(rows: DataFrame, label: str, key: str, per_label: int) -> Dat
     chosen = hashed.groupBy(label, "_bucket").agg(F.min("_hash").alias("_hash"))
     picked = hashed.join(F.broadcast(chosen), [label, "_bucket", "_hash"])
     return picked.dropDuplicates([label, "_bucket"]).drop("_bucket", "_hash")
+
+
+def joined_by_id(rows: DataFrame, chosen: DataFrame, key: str) -> DataFrame:
+    """Inner join on ``key``, sending ``chosen`` to every task only if it is small.
+
+    ``chosen`` is counted first: up to ``BROADCAST_ROWS`` narrow rows are
+    broadcast, so that ``rows``, with their texts, stay where they are; beyond
+    that both sides are shuffled.
+    """
+    few = chosen.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
+    return rows.join(F.broadcast(chosen) if few else chosen.hint("merge"), key)

@@ -191,8 +191,9 @@ class Tagger:
         if len(self.evidence) > REMEMBERED_WORDS:
             self.evidence.clear()
         weights, known = self.model.weights, self.evidence
-        for word in set().union(*texts) - known.keys():
-            known[word] = sum(weights.get(f, 0.0) for f in features(word)) + weights[""]
+        for word in set().union(*texts):
+            if word not in known:
+                known[word] = sum(weights.get(f, 0.0) for f in features(word)) + weights[""]
         lengths = np.array([len(t) for t in texts], int)
         evidence = np.fromiter((known[w] for t in texts for w in t), float, int(lengths.sum()))
         return self.model.marginals(evidence, lengths), lengths
