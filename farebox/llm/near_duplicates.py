@@ -43,6 +43,14 @@ REMEMBERED_WORDS = 500_000
 HUB_PARTS = 64
 
 
+class WordHashes(dict):
+    """Word -> its 64-bit hash, computed when the word is first met."""
+
+    def __missing__(self, word: bytes) -> int:
+        found = self[word] = xxhash.xxh3_64_intdigest(word)
+        return found
+
+
 class Shingler:
     """Shingle sets of texts as sorted 64-bit hashes."""
 
@@ -51,18 +59,14 @@ class Shingler:
     )
 
     def __init__(self):
-        self.known: dict[bytes, int] = {}
+        self.known = WordHashes()
 
     def __call__(self, text: str | None) -> np.ndarray:
         """Words are separated by ASCII white space; A-Z count as lower case."""
         words = (text or "").encode("utf-8", "replace").lower().split()
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-        known = self.known
-        for word in words:
-            if word not in known:
-                known[word] = xxhash.xxh3_64_intdigest(word)
-        hashes = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
+        hashes = np.fromiter(map(self.known.__getitem__, words), np.uint64, len(words))
         width = min(SHINGLE_WORDS, len(words))
         if not width:
             return hashes
