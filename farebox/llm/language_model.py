@@ -225,6 +225,26 @@ class WordTable:
         return OTHER, -1
 
 
+class KnownWords(dict):
+    """Word -> its place in arrays of symbols, logarithms of counts (-1 if not in the table) and keys."""
+
+    def __init__(self, table: WordTable):
+        super().__init__()
+        self.table = table
+        room = COUNTED_WORDS + 1
+        self.symbols, self.logs, self.keys = np.zeros(room, np.uint16), np.zeros(room), np.zeros(room, np.int64)
+
+    def __missing__(self, word: bytes) -> int:
+        place, key = len(self), word_key(word)
+        if place == len(self.keys):  # a single text with more words than that
+            self.symbols, self.logs, self.keys = (np.resize(a, 2 * place) for a in (self.symbols, self.logs, self.keys))
+        symbol, count = self.table.look_up(key)
+        self.symbols[place], self.keys[place] = symbol, key
+        self.logs[place] = np.log10(count + 1) if count >= 0 else -1.0
+        self[word] = place
+        return place
+
+
 def as_symbols(documents: DataFrame, table: WordTable, texts: int) -> DataFrame:
     """Whole texts as packed symbols, with what the table tells about their words.
 
@@ -234,30 +254,25 @@ def as_symbols(documents: DataFrame, table: WordTable, texts: int) -> DataFrame:
     """
 
     def convert(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known: dict[bytes, tuple[int, float, int]] = {}  # symbol, logarithm or -1, key
-        end = float(np.log10(texts + 1))
+        known, end = KnownWords(table), float(np.log10(texts + 1))
         for batch in batches:
             rows = []
             for text in batch.text:
-                if len(known) > COUNTED_WORDS:
+                if len(known) > COUNTED_WORDS // 2:
                     known.clear()
                 spoken = words(text)
-                for word in spoken:
-                    if word not in known:
-                        key = word_key(word)
-                        symbol, count = table.look_up(key)
-                        known[word] = symbol, float(np.log10(count + 1)) if count >= 0 else -1.0, key
-                found = [known[w] for w in spoken]
-                symbols = np.array([f[0] for f in found] + [END], np.uint16)
-                logs = np.array([f[1] for f in found] + [end])
-                others = symbols == OTHER
-                rest = np.array([f[2] for f in found if f[1] < 0], np.int64)
+                places = np.fromiter(map(known.__getitem__, spoken), np.int64, len(spoken))
+                symbols, logs = known.symbols[places], known.logs[places]
+                others, listed = symbols == OTHER, logs > 0
+                rest = known.keys[places[~listed]]
                 rows.append((
-                    symbols.tobytes(), len(symbols), int(others.sum()), logs[logs > 0].sum(),
-                    logs[others & (logs > 0)].sum(), len(symbols) - len(rest) - (texts == 0), rest.tobytes(),
+                    np.append(symbols, np.uint16(END)).tobytes(), len(spoken) + 1, int(others.sum()),
+                    float(logs[listed].sum()) + end, float(logs[others & listed].sum()),
+                    len(spoken) + 1 - len(rest) - (texts == 0), rest.tobytes(),
                 ))
             columns = ["symbols", "n_tokens", "n_other", "all_log", "other_log", "n_known", "rest"]
-            yield pd.concat([batch[["row", "doc_id", "held_out"]].reset_index(drop=True), pd.DataFrame(rows, columns=columns)], axis=1)
+            known_columns = batch[["row", "doc_id", "held_out"]].reset_index(drop=True)
+            yield pd.concat([known_columns, pd.DataFrame(rows, columns=columns)], axis=1)
 
     return documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "held_out", "text").mapInPandas(
         convert,
