@@ -62,7 +62,12 @@ class Shingler:
         self.known = WordHashes()
 
     def __call__(self, text: str | None) -> np.ndarray:
-        """Words are separated by ASCII white space; A-Z count as lower case."""
+        """The distinct shingles of a text in ascending order."""
+        found = np.sort(self.all(text))
+        return found[np.append(True, found[1:] != found[:-1])] if len(found) else found
+
+    def all(self, text: str | None) -> np.ndarray:
+        """Every shingle as it comes.  ASCII white space separates words; A-Z count as lower case."""
         words = (text or "").encode("utf-8", "replace").lower().split()
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
@@ -75,7 +80,7 @@ class Shingler:
         for i in range(width):
             mixed += hashes[i : i + count] * self.FACTORS[i]
             mixed ^= mixed >> np.uint64(29)
-        return np.unique(mixed * self.FACTORS[0])
+        return mixed * self.FACTORS[0]
 
 
 def slots(shingles: np.ndarray) -> np.ndarray:
@@ -83,7 +88,7 @@ def slots(shingles: np.ndarray) -> np.ndarray:
 
 
 def shingle_frequencies(texts: DataFrame) -> np.ndarray:
-    """How many documents' shingles fall on each of ``COUNTERS`` counters, over all of ``texts``.
+    """How many shingles fall on each of ``COUNTERS`` counters, over all of ``texts``.
 
     Each task sends its counters once and they are added up before the driver
     gets them, so the result has the same few megabytes for any corpus.
@@ -93,8 +98,8 @@ def shingle_frequencies(texts: DataFrame) -> np.ndarray:
         shingler, total = Shingler(), np.zeros(COUNTERS, np.int64)
         for batch in batches:
             for begin in range(0, len(batch), 500):
-                sets = [shingler(text) for text in batch.text.iloc[begin : begin + 500]]
-                total += np.bincount(slots(np.concatenate(sets)), minlength=COUNTERS)
+                found = [shingler.all(text) for text in batch.text.iloc[begin : begin + 500]]
+                total += np.bincount(slots(np.concatenate(found)), minlength=COUNTERS)
         rows = total.reshape(-1, COUNTERS_PER_ROW)
         yield pd.DataFrame({"part": range(len(rows)), "counts": [r.astype("<i4").tobytes() for r in rows]})
 
