@@ -112,7 +112,10 @@ def shingle_frequencies(texts: DataFrame) -> np.ndarray:
 
     parts = texts.select("text").mapInPandas(count, "part int, counts binary").groupBy("part")
     rows = parts.applyInPandas(add, "part int, counts binary").collect()
-    return np.concatenate([np.frombuffer(r.counts, np.int64) for r in sorted(rows, key=lambda r: r.part)])
+    total = np.zeros((COUNTERS // COUNTERS_PER_ROW, COUNTERS_PER_ROW), np.int64)
+    for row in rows:
+        total[row.part] = np.frombuffer(row.counts, np.int64)
+    return total.ravel()
 
 
 def prefix(shingles: np.ndarray, frequencies: np.ndarray) -> np.ndarray:
