@@ -75,14 +75,17 @@ def replace_table(
     if writer_cols:
         writer = writer.partitionBy(*writer_cols)
     writer.save(path)
-    spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
     # The schema is declared, so creating the table reads no file footers.
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
     partitioned = f" PARTITIONED BY (`{partition_by}`)" if partition_by else ""
     location = path.replace("'", "\\'")
-    spark.sql(f"CREATE TABLE {_quote(name)} ({columns}) USING parquet{partitioned} LOCATION '{location}'")
+    # The new version is complete before it takes the name, so no reader finds an empty table.
+    version = f"{name}_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE TABLE {_quote(version)} ({columns}) USING parquet{partitioned} LOCATION '{location}'")
     if partition_by:
-        spark.sql(f"ALTER TABLE {_quote(name)} RECOVER PARTITIONS")
+        spark.sql(f"ALTER TABLE {_quote(version)} RECOVER PARTITIONS")
+    spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
+    spark.sql(f"ALTER TABLE {_quote(version)} RENAME TO {_quote(name)}")
     return spark.table(name)
 
 

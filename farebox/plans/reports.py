@@ -299,11 +299,16 @@ def preview_rows(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
 
 
 def sample_trips(spark: SparkSession, folder: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:
-    """Bernoulli sample: each row, repeats separately, kept with probability f."""
+    """Bernoulli sample: each row, repeats separately, kept with probability f.
+
+    Whether a row is kept depends on the seed, its file and its place in the
+    file, so the sample is the same however the files are split into tasks.
+    """
     if not 0 < fraction <= 1:
         raise ValueError("fraction must lie in (0, 1]")
     (yellow,) = _tables(spark, folder, "yellow_trips")
-    return yellow.sample(withReplacement=False, fraction=fraction, seed=seed)
+    drawn = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return yellow.where(F.pmod(drawn, F.lit(2**53)) < F.lit(int(fraction * 2**53))).select(*yellow.columns)
 
 
 def monthly_service_volumes(spark: SparkSession, folder: str) -> DataFrame:

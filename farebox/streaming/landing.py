@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from farebox.schemas import GREEN_LAYOUT, ddl
 from farebox.sources.csv_lines import parse_files
 from farebox.sources.landing import split_file_lines
+from farebox.streaming import NEVER_TOO_OLD
 
 log = logging.getLogger("farebox")
 
@@ -43,6 +44,7 @@ def start_green_landing(
         spark.readStream.format("binaryFile")
         .schema(BINARY_FILE_SCHEMA)
         .option("recursiveFileLookup", "true")
+        .option("maxFileAge", NEVER_TOO_OLD)
         .option("pathGlobFilter", "*.csv")
     )
     if max_files_per_trigger:

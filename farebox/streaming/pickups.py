@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from farebox.functions.times import pickup_date
 from farebox.session import sql_settings
+from farebox.streaming import NEVER_TOO_OLD
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 COUNT_SCHEMA = "pickup_date date, PULocationID bigint, trips bigint, batch_id bigint"
@@ -46,6 +47,7 @@ def start_daily_zone_pickups(
     trips = (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", str(max_files_per_trigger))
+        .option("maxFileAge", NEVER_TOO_OLD)
         .parquet(source)
     )
 

@@ -9,7 +9,7 @@ from farebox.models import tip_model
 from farebox.plans import models, quality, statement_sql, statement_names, reports, warehouse
 from farebox.sources.tables import TRIP_TABLES, table_path
 
-from conftest import as_multiset
+from row_sets import as_multiset
 
 TABLES = TRIP_TABLES + ("taxi_zones",)
 

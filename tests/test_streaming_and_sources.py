@@ -16,7 +16,7 @@ from farebox.sources.tables import table_path
 from farebox.streaming import landing as landing_stream
 from farebox.streaming import pickups
 
-from conftest import as_multiset
+from row_sets import as_multiset
 
 GREEN_HEADER = (
     "VendorID,lpep_pickup_datetime,lpep_dropoff_datetime,store_and_fwd_flag,RatecodeID,PULocationID,"

@@ -13,7 +13,7 @@ from farebox.operators import staging, tables
 from farebox.plans import models, warehouse
 from farebox.sources.tables import table_path
 
-from conftest import as_multiset
+from row_sets import as_multiset
 
 
 def _plan(df) -> str:
