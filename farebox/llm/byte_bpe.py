@@ -21,6 +21,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.functions import pandas_udf
 
+from farebox.llm.common import in_small_batches
 from farebox.sources.tables import read_table
 
 #: Splits a text into the pieces that are encoded separately.
@@ -217,13 +218,15 @@ def encode_texts(documents: DataFrame, rank_file: str, text: str = "text", ids:
     Rows are neither added nor dropped; a column that already has the name in
     ``ids`` is replaced.
     """
-    return documents.withColumn(ids, encode(F.col(text), read_ranks(documents.sparkSession, rank_file)))
+    ranks = read_ranks(documents.sparkSession, rank_file)
+    return in_small_batches(documents).withColumn(ids, encode(F.col(text), ranks))
 
 
 def token_digests(spark: SparkSession, folder: str, rank_file: str | None = None) -> DataFrame:
     """Token count and digests of the ids and of the decoded bytes, for every document."""
     ranks = read_ranks(spark, rank_file or default_rank_file())
-    packed = read_table(spark, folder, "documents").select("doc_id", encode(F.col("text"), ranks).alias("ids"))
+    documents = in_small_batches(read_table(spark, folder, "documents"))
+    packed = documents.select("doc_id", encode(F.col("text"), ranks).alias("ids"))
     return packed.select(
         "doc_id",
         (F.length("ids") / 4).cast("long").alias("n_tokens"),

@@ -10,6 +10,16 @@ from farebox.session import checkpoint_root
 #: Rows of ids and a few numbers that may be broadcast; some 50 MB.
 BROADCAST_ROWS = 1_000_000
 
+#: Documents that a Python task gets at once.  It and Spark hold several copies
+#: of them, and documents are long.
+DOCUMENTS_AT_ONCE = 1_000
+
+
+def in_small_batches(documents: DataFrame) -> DataFrame:
+    """``documents``, after setting their session to hand them to Python tasks in small batches."""
+    documents.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", DOCUMENTS_AT_ONCE)
+    return documents
+
 
 def materialised(df: DataFrame) -> DataFrame:
     """``df`` written once to the shared checkpoint folder, so later steps reread it."""

@@ -19,6 +19,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from farebox.llm.common import in_small_batches
 from farebox.sources.tables import read_table
 
 #: Words of an item that may be inserted, deleted or replaced, as a share of its words.
@@ -185,7 +186,7 @@ def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
                         dtype=np.int64,
                     )
 
-        return documents.select("doc_id", "text").mapInPandas(
+        return in_small_batches(documents).select("doc_id", "text").mapInPandas(
             find, "doc_id long, item_id long, first_word long, n_words long, edits long"
         )
 

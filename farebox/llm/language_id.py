@@ -16,7 +16,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.functions import pandas_udf
 
-from farebox.llm.common import bounded_sample, fold
+from farebox.llm.common import bounded_sample, fold, in_small_batches
 from farebox.sources.tables import read_table
 
 #: Labelled texts taken per language, and characters used of each, to fill the dictionaries.
@@ -54,7 +54,8 @@ def dictionaries(labelled: DataFrame, language: str = "lang", text: str = "text"
     The sample has a fixed bound, so it fits the driver whatever the number of
     labelled rows.  Rows without a language or text are left out.
     """
-    rows = bounded_sample(labelled.where(F.col(text).isNotNull()), language, key, TEXTS_PER_LANGUAGE)
+    rows = in_small_batches(labelled).where(F.col(text).isNotNull())
+    rows = bounded_sample(rows, language, key, TEXTS_PER_LANGUAGE)
     content: dict[str, list[bytes]] = {}
     for row in rows.select(language, F.substring(text, 1, CHARACTERS_PER_TEXT), key).orderBy(key).collect():
         if words := normalised(row[1]):

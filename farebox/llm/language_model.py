@@ -19,7 +19,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from farebox.llm.common import fold, materialised
+from farebox.llm.common import fold, in_small_batches, materialised
 from farebox.sources.tables import read_table
 
 #: Words with a symbol of their own, latent states, and rounds of Baum-Welch over all training texts.
@@ -344,7 +344,7 @@ def score_texts(documents: DataFrame) -> DataFrame:
     hidden Markov model, which tells words without a symbol apart by theirs).
     With nothing to learn from, every token is unknown.
     """
-    training = documents.where(~F.col("held_out"))
+    training = in_small_batches(documents).where(~F.col("held_out"))
     counts, texts = materialised(count_words(training)), training.count()
     spoken, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     # The end of a text is a token too, met once in every training text.

@@ -22,7 +22,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from farebox.llm.common import joined_by_id, materialised
+from farebox.llm.common import in_small_batches, joined_by_id, materialised
 from farebox.llm.components import connected_components
 from farebox.sources.tables import read_table
 
@@ -211,7 +211,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     Rows that repeat an id belong to one document only if their texts agree;
     ids must not be null.
     """
-    frequencies = shingle_frequencies(documents)
+    frequencies = shingle_frequencies(in_small_batches(documents))
     outline = materialised(outlines(documents, frequencies))
     # Documents with equal sets are one class, and classes with equal prefixes and sizes one group.
     classes = outline.where("n_shingles > 0").groupBy("whole", "start", "n_shingles")

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.functions import pandas_udf
 
-from farebox.llm.common import bounded_sample, fold
+from farebox.llm.common import bounded_sample, fold, in_small_batches
 from farebox.sources.tables import read_table
 
 #: Rows to learn from: labelled ones per label, and unlabelled ones.
@@ -167,7 +167,7 @@ def train(documents: DataFrame, labels: DataFrame) -> QualityModel:
     chosen = rated.select("doc_id", F.col("quality").cast("double").alias("_quality")).unionByName(
         others.select("doc_id", F.lit(None).cast("double").alias("_quality"))
     )
-    rows = documents.join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"])
+    rows = in_small_batches(documents).join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"])
     vectors = features(*(F.col(c) for c in ("text", "source", "lang", "n_chars")))
     found = rows.select("doc_id", "_quality", vectors.alias("f")).orderBy("doc_id").collect()
     return co_train(

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.functions import pandas_udf
 
-from farebox.llm.common import bounded_sample, fold
+from farebox.llm.common import bounded_sample, fold, in_small_batches
 from farebox.sources.tables import read_table
 
 #: Labelled texts to learn from, per label, and characters used of each.
@@ -277,7 +277,7 @@ def labelled_texts(documents: DataFrame, labels: DataFrame, label: str) -> list[
 
 def score_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learned from four fifths of the labels."""
-    documents = read_table(spark, folder, "documents")
+    documents = in_small_batches(read_table(spark, folder, "documents"))
     labels = read_table(spark, folder, "labels").where(fold("doc_id", 5) != 0)
     model = train(labelled_texts(documents, labels, "toxic"))
     scored = documents.select("doc_id", score_toxicity(F.col("text"), model).alias("found"))
