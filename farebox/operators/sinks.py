@@ -9,12 +9,14 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType, TimestampType
 
 log = logging.getLogger("farebox")
 
-TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss"
+# What the reader gives for a quoted empty cell, to tell it from a NULL.
+_EMPTY_TEXT = "\u0001"
 
 # Output formats by name: (file format, compression, file suffix).
 FORMATS = {
@@ -40,13 +42,13 @@ def resolve_format(name: str) -> str:
 
 
 def csv_options() -> dict:
-    """CSV options that round-trip text exactly: no trimming, one time format."""
+    """CSV options that round-trip text exactly: no trimming, quotes doubled, line breaks kept."""
     return {
         "header": "true",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
-        "timestampNTZFormat": TIMESTAMP_TEXT,
-        "timestampFormat": TIMESTAMP_TEXT,
+        "escape": '"',
+        "lineSep": "\n",
     }
 
 
@@ -54,6 +56,9 @@ def write_format(df: DataFrame, path: str, fmt: str, partition_by: list | None =
     """Write ``df`` under ``path`` in a named format; returns the canonical name."""
     key = resolve_format(fmt)
     file_format, compression, suffix = FORMATS[key]
+    if file_format == "csv":
+        # Times as text keep just the fraction they have.
+        df = df.select([F.col(f"`{c}`").cast("string") if t.startswith("timestamp") else F.col(f"`{c}`") for c, t in df.dtypes])
     writer = df.write.mode(mode).format(file_format).option("compression", compression)
     if file_format == "csv":
         writer = writer.options(**csv_options())
@@ -68,10 +73,20 @@ def read_format(spark: SparkSession, path: str, fmt: str, schema: str) -> DataFr
     """Read back files written by :func:`write_format` under a given schema."""
     key = resolve_format(fmt)
     file_format = FORMATS[key][0]
-    reader = spark.read.format(file_format).schema(schema)
-    if file_format == "csv":
-        reader = reader.options(**csv_options())
-    return reader.load(path)
+    if file_format != "csv":
+        return spark.read.format(file_format).schema(schema).load(path)
+    fields = StructType.fromDDL(schema).fields
+    times = (TimestampType, TimestampNTZType)
+    stored = StructType([StructField(f.name, StringType() if isinstance(f.dataType, times) else f.dataType) for f in fields])
+    reader = spark.read.schema(stored).options(**csv_options(), multiLine="true", emptyValue=_EMPTY_TEXT)
+
+    def restored(field: StructField) -> Column:
+        cell = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, StringType):
+            cell = F.when(cell == _EMPTY_TEXT, "").otherwise(cell)
+        return cell.cast(field.dataType).alias(field.name)
+
+    return reader.csv(path).select([restored(f) for f in fields])
 
 
 def _fs(spark: SparkSession, path: str):

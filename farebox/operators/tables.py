@@ -10,10 +10,13 @@ dropping a name never deletes files.
 from __future__ import annotations
 
 import uuid
+from os.path import commonprefix
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farebox.sources.landing import file_headers
+
 
 def _quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
@@ -28,6 +31,35 @@ def register_external(
     return spark.table(name)
 
 
+def register_external_csv(spark: SparkSession, name: str, paths: str, options: dict | None = None) -> DataFrame:
+    """Name headed CSV files as a view without copying them; cells bind by each file's own header.
+
+    An external CSV table binds by position, so the files of each distinct
+    header get a table of their own, ``<name>_1`` and so on, and ``name``
+    stacks these by column name.  A column that a file lacks is NULL.
+    """
+    header = F.regexp_replace("header", "\\r$", "").alias("header")
+    groups = file_headers(spark, paths).groupBy(header).agg(F.sort_array(F.collect_list("path")).alias("paths"))
+    # One row per distinct header, with the names of its files.
+    parts = {}
+    for number, group in enumerate(groups.orderBy("header").collect(), 1):
+        root = commonprefix(group.paths).rpartition("/")[0]
+        files = ",".join(path[len(root) + 1 :] for path in group.paths)
+        location = f"{root}/{{{files}}}" if len(group.paths) > 1 else group.paths[0]
+        table = register_external(spark, f"{name}_{number}", location, "csv", {"header": "true", **(options or {})})
+        parts[f"{name}_{number}"] = {c.lower(): c for c in table.columns}
+    if not parts:
+        raise FileNotFoundError(f"no CSV file at {paths}")
+    columns = {key: c for own in reversed(parts.values()) for key, c in own.items()}
+    selects = [
+        "SELECT " + ", ".join(f"{f'`{own[k]}`' if k in own else 'CAST(NULL AS STRING)'} AS `{c}`" for k, c in columns.items())
+        + f" FROM {_quote(part)}"
+        for part, own in parts.items()
+    ]
+    spark.sql(f"CREATE OR REPLACE VIEW {_quote(name)} AS " + " UNION ALL ".join(selects))
+    return spark.table(name)
+
+
 def query_view(df: DataFrame, name: str, sql: str, **args) -> DataFrame:
     """Register ``df`` as temporary view ``name`` and run parameterised SQL
     over it (``:param`` markers take ``args``)."""

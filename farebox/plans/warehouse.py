@@ -282,13 +282,11 @@ def external_trip_tables(spark: SparkSession, csv_glob: str, parquet_path: str)
     """Register landed green CSV files and a Parquet trip file as external
     tables (no copy) and count the rows of each.
 
-    ``green_csv`` reads with headers; a file's header line is not a row and
-    blank lines are skipped.
+    ``green_csv`` binds cells by each file's own header; the header line is
+    not a row and blank lines are skipped.
     """
     prepare(spark)
-    green = tables.register_external(
-        spark, "green_csv", csv_glob, "csv", {"header": "true", "ignoreLeadingWhiteSpace": "false"}
-    )
+    green = tables.register_external_csv(spark, "green_csv", csv_glob, {"ignoreLeadingWhiteSpace": "false"})
     yellow = tables.register_external(spark, "yellow_parquet", parquet_path, "parquet")
     return green.agg(F.lit("green_csv").alias("table_name"), F.count("*").alias("rows")).unionByName(
         yellow.agg(F.lit("yellow_parquet").alias("table_name"), F.count("*").alias("rows"))
