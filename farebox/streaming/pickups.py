@@ -34,7 +34,7 @@ def start_daily_zone_pickups(
     schema: str,
     output: str,
     checkpoint: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     available_now: bool = True,
     rocksdb_state: bool = True,
 ) -> StreamingQuery:
@@ -44,12 +44,10 @@ def start_daily_zone_pickups(
     which holds state on local disk instead of the executor heap; the choice
     is recorded in the checkpoint when the query first starts.
     """
-    trips = (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", str(max_files_per_trigger))
-        .option("maxFileAge", NEVER_TOO_OLD)
-        .parquet(source)
-    )
+    reader = spark.readStream.schema(schema).option("maxFileAge", NEVER_TOO_OLD)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    trips = reader.parquet(source)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
