@@ -2,15 +2,18 @@
 
 A page is cut into blocks of text.  The first pass looks at each block alone:
 markup that names its purpose, length, share of stop words and share of text
-inside links decide most of them.  The second pass gives the short, undecided
-blocks the label of the nearest decided neighbour.
+inside links decide most of them, and an article around a block tips the
+balance.  The second pass gives the short, undecided blocks the label of the
+nearest decided neighbour.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import cached_property
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -65,6 +68,9 @@ SHORT_CHARS, LONG_CHARS = 70, 200
 FEW_STOP_WORDS, MANY_STOP_WORDS = 0.1, 0.2
 MOSTLY_LINKS = 0.5
 
+#: Share of a page's longer text that must have many stop words for its language to count as known.
+KNOWN_LANGUAGE = 0.2
+
 #: So many list items in a row that are nothing but links make a menu, even inside an article.
 MENU_ITEMS = 3
 
@@ -84,7 +90,7 @@ class Block:
     def link_share(self) -> float:
         return self.link_chars / max(1, len(self.text))
 
-    @property
+    @cached_property
     def stop_word_share(self) -> float:
         words = re.findall(r"\w+", self.text.lower())
         return sum(w in STOP_WORDS for w in words) / max(1, len(words))
@@ -177,31 +183,77 @@ def read_blocks(html: str) -> list[Block]:
     return [b for b in reader.blocks if b.text]
 
 
-def first_pass(block: Block) -> bool | None:
-    """True for main text, False for what surrounds it, None if the block alone doesn't tell."""
-    if block.article:
-        return True if len(block.text) >= SHORT_CHARS and block.link_share < MOSTLY_LINKS else None
+def first_pass(block: Block, known_language: bool) -> bool | None:
+    """True for main text, False for what surrounds it, None if the block alone doesn't tell.
+
+    An article around it speaks for a block, but doesn't outweigh the wording
+    or the links of a long one.  Few stop words say nothing against an article
+    in a language without a list of them, or against preformatted text.
+    """
+    size = len(block.text)
     if block.link_share >= MOSTLY_LINKS:
-        return False
-    if len(block.text) < SHORT_CHARS:
+        label = False
+    elif size < SHORT_CHARS:
         return None
-    share = block.stop_word_share
-    if share >= MANY_STOP_WORDS and len(block.text) >= LONG_CHARS:
+    elif block.stop_word_share < FEW_STOP_WORDS:
+        label = None if block.article and (block.element == "pre" or not known_language) else False
+    else:
+        label = True if block.stop_word_share >= MANY_STOP_WORDS and size >= LONG_CHARS else None
+    if block.article and label is None:
         return True
-    return None if share >= FEW_STOP_WORDS else False
+    return None if block.article and label is False and size < LONG_CHARS else label
+
+
+def uses_known_stop_words(blocks: list[Block]) -> bool:
+    """Whether enough of a page's longer text has many stop words for their absence to mean something."""
+    prose = [b for b in blocks if len(b.text) >= SHORT_CHARS and b.link_share < MOSTLY_LINKS]
+    known = sum(len(b.text) for b in prose if b.stop_word_share >= MANY_STOP_WORDS)
+    return known >= KNOWN_LANGUAGE * sum(len(b.text) for b in prose)
+
+
+def drop_teasers(blocks: list[Block], labels: list[bool | None]) -> None:
+    """Label articles False that are a link and a few words, if the page has a longer text elsewhere."""
+    prose, linked = Counter(), set()
+    for block, label in zip(blocks, labels):
+        prose[block.article] += len(block.text) * (label is True)
+        if block.link_share >= MOSTLY_LINKS:
+            linked.add(block.article)
+    if max(prose.values(), default=0) >= LONG_CHARS:
+        for i, block in enumerate(blocks):
+            if block.article in linked and block.article and prose[block.article] < LONG_CHARS:
+                labels[i] = False
+
+
+def second_pass(blocks: list[Block], labels: list[bool | None], otherwise: bool) -> list[bool]:
+    """Undecided blocks get the label of the nearest decided one, the earlier of two equally near.
+
+    A notice inside an article says nothing about the headings and short
+    paragraphs next to it; a list of links does.
+    """
+    decided = [
+        (i, label)
+        for i, (block, label) in enumerate(zip(blocks, labels))
+        if label or label is False and (not block.article or block.link_share >= MOSTLY_LINKS)
+    ]
+    found, at = [], 0
+    for i, label in enumerate(labels):
+        while at + 1 < len(decided) and decided[at + 1][0] - i < abs(i - decided[at][0]):
+            at += 1
+        near = decided[at][1] if decided else otherwise
+        found.append(near if label is None else label)
+    return found
 
 
 def main_blocks(html: str) -> list[str]:
-    """Texts of the blocks that make up the article of a page.
+    """Texts of the blocks that make up the main text of a page.
 
-    When the page marks an article, only blocks inside it count.  Undecided
-    blocks take the label of the nearest decided block of the same article or
-    page, the earlier of two equally near; if there is none, they are kept.
+    Undecided blocks inside articles look only at blocks inside articles, and
+    those outside only at blocks outside.  If none is decided there, they are
+    kept, except outside of articles that have main text.
     """
     blocks = [b for b in read_blocks(html) if not b.surrounding]
-    if any(b.article for b in blocks):
-        blocks = [b for b in blocks if b.article]
-    labels = [first_pass(b) for b in blocks]
+    known_language = uses_known_stop_words(blocks)
+    labels = [first_pass(b, known_language) for b in blocks]
     run = 0
     for i, block in enumerate([*blocks, None]):
         if block and block.element == "li" and block.link_share > 0.8:
@@ -210,14 +262,13 @@ def main_blocks(html: str) -> list[str]:
             if run >= MENU_ITEMS:
                 labels[i - run : i] = [False] * run
             run = 0
-    decided = [(i, label) for i, label in enumerate(labels) if label is not None]
-    kept, at = [], 0
-    for i, block in enumerate(blocks):
-        while at + 1 < len(decided) and decided[at + 1][0] - i < abs(i - decided[at][0]):
-            at += 1
-        if not decided or decided[at][1]:
-            kept.append(block.text)
-    return kept
+    drop_teasers(blocks, labels)
+    kept: dict[int, bool] = {}
+    for inside in (True, False):
+        own = [i for i, b in enumerate(blocks) if bool(b.article) == inside]
+        otherwise = inside or not any(kept.values())
+        kept |= zip(own, second_pass([blocks[i] for i in own], [labels[i] for i in own], otherwise))
+    return [block.text for i, block in enumerate(blocks) if kept[i]]
 
 
 def main_text(html: Column) -> Column:

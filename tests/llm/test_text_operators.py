@@ -94,6 +94,17 @@ def test_main_text_leaves_out_what_surrounds_it():
     assert main_text.main_blocks("") == [] and main_text.main_blocks("<p>Hello") == ["Hello"]
 
 
+def test_main_text_is_judged_by_its_wording_inside_and_outside_articles():
+    story = " ".join(["It was the first of many days on which they went to the river and"] * 4)
+    teaser = "<article><h3><a href=x>Ten bridges</a></h3><p>Why the old bridges of the town are to be closed for a year, and by whom.</article>"
+    assert main_text.main_blocks(f"<h1>Days</h1><div><p>{story}</p><p>Short.</p></div>{teaser * 3}") == ["Days", story, "Short."]
+    notice = "Copyright Example Holdings. Trademarks registered worldwide. Reproduction prohibited. " * 4
+    assert main_text.main_blocks(f"<article><h1>Days</h1><p>{story}<p>{notice}</article><p>Imprint") == ["Days", story]
+    # Without a list of stop words for its language, an article is still read.
+    polish = " ".join(["Rzeka płynie przez miasto, gdzie dawniej stały młyny wodne."] * 5)
+    assert main_text.main_blocks(f"<article><h1>Rzeka</h1><p>{polish}</article>") == ["Rzeka", polish]
+
+
 def test_toxic_words_found_with_offsets(spark):
     draw, plain = random.Random(1), "river house stone cloud paper light green table water field".split()
     say = lambda *more: " ".join(draw.sample([*draw.choices(plain, k=20), *more], 20 + len(more)))
