@@ -9,8 +9,8 @@ offending spans and a score for the whole text.
 from __future__ import annotations
 
 import re
-from collections import Counter
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,15 +18,17 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.functions import pandas_udf
 
-from farebox.llm.common import bounded_sample, fold, in_small_batches
+from farebox.llm.common import bounded_sample, fold, in_small_batches, materialised
 from farebox.sources.tables import read_table
 
-#: Labelled texts to learn from, per label, and characters used of each.
+#: Labelled texts to learn from, per label; each is used whole.
 TEXTS_PER_LABEL = 2_000
-CHARACTERS_PER_TEXT = 10_000
 
-#: Words of a training sequence; longer texts are cut.
-SEQUENCE_WORDS = 200
+#: Words of a training sequence, into which texts are cut, and most sequences with a toxic word.
+SEQUENCE_WORDS, TOXIC_SEQUENCES = 200, 4_000
+
+#: Texts whose words a task hands to Spark at once.
+TEXTS_AT_ONCE = 20
 
 #: Lengths of the beginnings of a word that count as features, besides the word.
 BEGINNINGS = (3, 4, 5, 6)
@@ -49,33 +51,79 @@ def features(word: str) -> list[str]:
     return [word, *(word[:n] + "-" for n in BEGINNINGS if n <= len(word))]
 
 
-def mark_words(texts: list[list[str]], toxic: list[int]) -> set[str]:
+def per_text(labelled: DataFrame, make: Callable[[int, int, list[str]], list[tuple]], schema: str) -> DataFrame:
+    """The rows that ``make`` gives for the id, label and words of each text."""
+    names = [column.split()[0] for column in schema.split(", ")]
+
+    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for i in range(0, len(batch), TEXTS_AT_ONCE):
+                part = batch.iloc[i : i + TEXTS_AT_ONCE]
+                texts = zip(part.doc_id, part.toxic, part.text)
+                yield pd.DataFrame([row for n, toxic, t in texts for row in make(n, toxic, WORD.findall(t))], columns=names)
+
+    return labelled.select("doc_id", "toxic", "text").mapInPandas(rows, schema)
+
+
+def mark_words(labelled: DataFrame, share: float) -> set[str]:
     """Features that occur in toxic texts far more often than chance allows, and hardly elsewhere.
 
     They turn labels of whole texts into labels of words: a word of a toxic
     text is toxic if it has such a feature.  In a toxic text without any, the
     feature that most speaks for the label is taken, if other texts have it too.
     A word counts once behind the same word, so copies of a text add nothing.
+    ``share`` is that of the toxic texts.
     """
-    inside, outside, seen = Counter(), Counter(), set()
-    for words, label in zip(texts, toxic):
-        pairs = {hash((bool(label), *pair)): pair[1] for pair in zip(["", *words], words)}
-        new = {word for pair, word in pairs.items() if pair not in seen}
-        seen.update(pairs)
-        (inside if label else outside).update({f for w in new for f in features(w)})
-    share = sum(toxic) / max(1, len(toxic))
-    telling = {
-        name: n * np.log(n / (n + outside[name]) / share)
-        for name, n in inside.items()
-        if n > 2 and outside[name] <= PURITY * n
-    }
+    pairs = per_text(
+        labelled,
+        lambda n, toxic, words: [(n, toxic, *pair, pair[1].lower()) for pair in set(zip(["", *words], words))],
+        "doc_id long, toxic int, before string, word string, lower string",
+    )
+    new = pairs.groupBy("toxic", "before", "word").agg(F.min("doc_id").alias("doc_id"), F.first("lower").alias("lower"))
+    beginnings = [F.when(F.length("lower") >= n, F.concat(F.substring("lower", 1, n), F.lit("-"))) for n in BEGINNINGS]
+    names = new.select("toxic", "doc_id", F.explode(F.array_compact(F.array("lower", *beginnings))).alias("feature"))
+    counts = names.distinct().groupBy("feature").agg(
+        F.sum("toxic").alias("inside"), F.sum(1 - F.col("toxic")).alias("outside")
+    )
+    rows = counts.where((F.col("inside") > 2) & (F.col("outside") <= PURITY * F.col("inside"))).collect()
+    telling = {r.feature: r.inside * np.log(r.inside / (r.inside + r.outside) / share) for r in rows}
     marks = {name for name, evidence in telling.items() if evidence >= MARKED_FROM}
-    for words, label in zip(texts, toxic):
-        own = {f for w in set(words) for f in features(w)} & telling.keys() if label else set()
-        if own and marks.isdisjoint(own):
-            most = max(telling[f] for f in own)
-            marks |= {f for f in own if telling[f] == most}
-    return marks
+
+    def unmarked(n: int, toxic: int, words: list[str]) -> list[tuple]:
+        own = {f for w in set(words) for f in features(w)} & telling.keys()
+        return [(n, sorted(own))] if own and marks.isdisjoint(own) else []
+
+    others = per_text(labelled.where("toxic = 1"), unmarked, "doc_id long, features array<string>")
+    more = set(marks)
+    for row in others.orderBy("doc_id").collect():
+        if more.isdisjoint(row.features):
+            most = max(telling[f] for f in row.features)
+            more |= {f for f in row.features if telling[f] == most}
+    return more
+
+
+def training_sequences(labelled: DataFrame, marks: set[str]) -> tuple[list[list[str]], list[list[bool]]]:
+    """Sequences from anywhere in the texts, and which of their words are toxic.
+
+    Their number is bounded; every text gives one before any gives a second.
+    Two sequences without a toxic word come with each that has one, and some more.
+    """
+
+    def cut(n: int, toxic: int, words: list[str]) -> list[tuple]:
+        found, places = [], [0, 0]
+        starts = range(0, len(words), SEQUENCE_WORDS)
+        for order, start in sorted((zlib.crc32(f"{n} {start}".encode()), start) for start in starts):
+            part = words[start : start + SEQUENCE_WORDS]
+            tags = [bool(toxic) and not marks.isdisjoint(features(w)) for w in part]
+            found.append((any(tags), places[any(tags)], order, " ".join(part), bytes(tags)))
+            places[any(tags)] += 1
+        return found
+
+    parts = per_text(labelled, cut, "marked boolean, place int, hash long, words string, tags binary")
+    chosen = parts.where("marked").orderBy("place", "hash", "words").limit(TOXIC_SEQUENCES).collect()
+    plain = parts.where("not marked").orderBy("place", "hash", "words").limit(2 * len(chosen) + 600)
+    chosen += plain.collect()
+    return [r.words.split(" ") for r in chosen], [[bool(t) for t in r.tags] for r in chosen]
 
 
 class Sequences:
@@ -214,31 +262,33 @@ class Tagger:
         return found
 
 
-def train(labelled: list[tuple[str, int]]) -> TagField:
-    """A field learned from texts labelled toxic (1) or not (0).
+def train(labelled: DataFrame | list[tuple[str, int]]) -> TagField:
+    """A field learned from whole texts labelled toxic (1) or not (0).
 
-    Words get their labels from ``mark_words``.  Without texts of both labels
-    nothing is ever tagged and every text scores the share of toxic ones.
+    They are pairs of text and label, or a table with ``doc_id``, ``toxic`` and
+    ``text``, which stays in Spark: only counts and a bounded number of
+    sequences reach the driver.  Words get their labels from ``mark_words``.
+    Without texts of both labels nothing is ever tagged and every text scores
+    the share of toxic ones.
     """
-    texts, toxic = [WORD.findall(t) for t, _ in labelled], [int(label) for _, label in labelled]
-    share = (sum(toxic) + 0.5) / (len(toxic) + 1)
+    if isinstance(labelled, list):
+        rows = [(i, int(label), text) for i, (text, label) in enumerate(labelled)]
+        labelled = SparkSession.active().createDataFrame(rows, "doc_id long, toxic int, text string")
+    total, toxic = labelled.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    share = (toxic + 0.5) / (total + 1)
     prior = np.array([np.log(share / (1 - share)), 0.0, 0.0])
-    marks = mark_words(texts, toxic) if 0 < sum(toxic) < len(toxic) else set()
+    marks = mark_words(labelled, toxic / total) if 0 < toxic < total else set()
     if not marks:
         return TagField({"": -10.0}, np.zeros((2, 2)), prior)
-    sequences, tags, plain = [], [], 0
-    for words, label in zip(texts, toxic):
-        for i in range(0, len(words), SEQUENCE_WORDS):
-            part = words[i : i + SEQUENCE_WORDS]
-            tagged = [bool(label) and not marks.isdisjoint(features(w)) for w in part]
-            # Two sequences without a toxic word for each with one, and some to begin with.
-            if any(tagged) or plain <= len(sequences) * 2 / 3 + 200:
-                plain += not any(tagged)
-                sequences.append(part)
-                tags.append(tagged)
-    model = fit_field(sequences, tags)
-    chances, lengths = Tagger(model).weigh(texts)
-    model.scale = fit_scale(summaries(chances, lengths), np.array(toxic, float))
+    model = fit_field(*training_sequences(labelled, marks))
+
+    def summary(n: int, toxic: int, words: list[str]) -> list[tuple]:
+        return [(toxic, *summaries(*tagger.weigh([words]))[0].tolist())]
+
+    tagger = Tagger(model)
+    found = per_text(labelled, summary, "toxic int, constant double, highest double, words double").collect()
+    rows = np.array([r[1:] for r in found], float)
+    model.scale = fit_scale(rows, np.array([r.toxic for r in found], float))
     return model
 
 
@@ -267,12 +317,12 @@ def score_toxicity(text: Column, model: TagField) -> Column:
     return toxicity(F.coalesce(text, F.lit("")))
 
 
-def labelled_texts(documents: DataFrame, labels: DataFrame, label: str) -> list[tuple[str, int]]:
-    """A bounded sample of texts with their label; ids that are null or label nothing are left out."""
+def labelled_texts(documents: DataFrame, labels: DataFrame, label: str) -> DataFrame:
+    """A bounded sample of whole texts with their label; ids that are null or label nothing are left out."""
     chosen = bounded_sample(labels.where(F.col("doc_id").isNotNull()), label, "doc_id", TEXTS_PER_LABEL)
-    rows = documents.select("doc_id", F.substring(F.coalesce("text", F.lit("")), 1, CHARACTERS_PER_TEXT).alias("text"))
-    found = rows.join(F.broadcast(chosen.select("doc_id", label)), "doc_id").dropDuplicates(["doc_id"])
-    return [(r.text, r[label]) for r in found.orderBy("doc_id").collect()]
+    chosen = chosen.select("doc_id", (F.col(label) != 0).cast("int").alias("toxic"))
+    rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    return materialised(rows.join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"]))
 
 
 def score_documents(spark: SparkSession, folder: str) -> DataFrame:

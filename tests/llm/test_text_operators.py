@@ -117,6 +117,17 @@ def test_toxic_words_found_with_offsets(spark):
     assert [(s.start, s.length) for s in found[0].spans] == [(10, 8)]
 
 
+def test_toxic_words_are_learned_from_the_end_of_long_texts(spark):
+    draw, plain = random.Random(8), "river house stone cloud paper light green table water field".split()
+    # "grumbo" is an insult made up for this test.
+    texts = [" ".join(draw.choices(plain, k=2500)) + f" x{i} {'grumbo' if i % 2 else 'there'}" for i in range(80)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(80)], "doc_id long, toxic int")
+    model = toxicity.train(toxicity.labelled_texts(documents(spark, texts), labels, "toxic"))
+    rows = documents(spark, ["the river grumbo stone", "the river stone"])
+    found = [r.t for r in rows.select(toxicity.score_toxicity(F.col("text"), model).alias("t")).collect()]
+    assert [[(s.start, s.length) for s in t.spans] for t in found] == [[(10, 6)], []]
+
+
 def test_tag_probabilities_equal_enumeration():
     import itertools
 
