@@ -57,7 +57,7 @@ def text_features(text: str) -> list[float]:
         min(len(letters) / len(tokens), 20.0) / 10,
         (text.count("|") + text.count("!") + text.count("#") + text.count("$") + text.count("*")) / len(tokens),
         len(set(lines)) / max(1, len(lines)),
-        sum(map(str.isdigit, text[:: max(1, n // 2000)])) / min(n, 2000),
+        sum(map(str.isdigit, text)) / n,
     ]
 
 

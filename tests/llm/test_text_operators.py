@@ -157,6 +157,11 @@ def test_quality_keeps_prose_and_rejects_noise(spark):
     assert quality.keep_good(rows.limit(0), labels.limit(0)).count() == 0
 
 
+def test_share_of_digits_is_that_of_the_whole_text():
+    for text in ("word " * 700 + "7" * 499, "1abc " * 2000, " a2b " * 2000):
+        assert quality.text_features(text)[-1] == sum(c.isdigit() for c in text) / len(text)
+
+
 def test_nearest_equal_brute_force(spark):
     draw = random.Random(3)
     rows = [(i, [draw.gauss(0, 0.3) for _ in range(6)]) for i in range(600)]
