@@ -86,7 +86,8 @@ class ItemIndex:
                 steps = np.sort(draw.choice(reach, min(STEPS, reach), replace=False))
                 coins = draw.integers(0, 2, (int(steps[-1]) + 1, len(self.vocabulary) + 1), np.int8)
                 tables.append(self._table(members, steps, coins))
-            self.classes.append((width, tables))
+            most = int(EDITS * max(len(self.items[i]) for i in members))
+            self.classes.append((width, most, tables))
 
     def _table(self, members: list[int], steps: np.ndarray, coins: np.ndarray) -> tuple:
         ends = np.cumsum([len(self.items[i]) + self.longest * 2 for i in members])
@@ -138,10 +139,10 @@ class ItemIndex:
         seen = np.concatenate([[0], np.cumsum(laid > 0)])
         best: dict[tuple[int, int], tuple[int, int, int]] = {}
         tried = set()
-        for width, tables in self.classes:
-            # Edits leave at least this many of a window's words in the items' vocabulary.
+        for width, most_edits, tables in self.classes:
+            # Each word of a window that no item has costs an edit; the longest item of the class may have most.
             count = seen[width:] - seen[:-width]
-            starts = np.flatnonzero(count >= math.floor(width * (1 - EDITS) - EDITS * width / 4))
+            starts = np.flatnonzero(count >= width - most_edits)
             for steps, coins, known, by_note in tables:
                 alive, notes = self._walk(laid, starts, steps, coins, known)
                 for start, note in zip(starts[alive].tolist(), notes.tolist()):
