@@ -31,8 +31,13 @@ DICTIONARY_BYTES, LEVEL, BLOCK_BYTES = 110_000, 5, 4_096
 #: its sizes are summed over a panel of smaller dictionaries.
 SHORT_BYTES, PANEL, PANEL_BYTES, PANEL_LEVEL = 256, 8, 15_000, 6
 
-#: A text is rejected when the second language is within this share of the best size.
-NARROWEST_MARGIN = 0.001
+#: A text is rejected when the second language is within a share of the best size.
+#: It is set from labelled texts, of which one in ``ASIDE`` and at most so many in
+#: all are kept out of the dictionaries for that; with fewer than three languages it is fixed.
+ASIDE, MOST_ASIDE, FIXED_MARGIN = 8, 1_000, 0.001
+
+#: Rejecting a text in a learned language is as bad as accepting so many in others.
+COST_OF_REJECTION = 10
 
 UNDETERMINED = "und"
 
@@ -66,7 +71,8 @@ def dictionaries(labelled: DataFrame, language: str = "lang", text: str = "text"
 class Compressors:
     """Compressed sizes of a text under each language's dictionaries."""
 
-    def __init__(self, content: dict[str, list[bytes]]):
+    def __init__(self, content: dict[str, list[bytes]], margins: tuple[float, float] = (FIXED_MARGIN, FIXED_MARGIN)):
+        self.margins = margins  # of short and of longer texts
         self.languages = sorted(content)
         self.whole = {k: self._compressor(content[k], DICTIONARY_BYTES, LEVEL) for k in self.languages}
         self.panel = {
@@ -99,19 +105,47 @@ class Compressors:
         # As if each byte saved made the language e times as likely; ties go to the first name.
         score = 1 / sum(math.exp(best - s) for s in sizes)
         second = sorted(sizes)[1] if len(sizes) > 1 else math.inf
-        return self.languages[sizes.index(best)], score, second - best < NARROWEST_MARGIN * best
+        margin = self.margins[len(words) > SHORT_BYTES]
+        return self.languages[sizes.index(best)], score, second - best < margin * best
+
+
+def rejection_margins(content: dict[str, list[bytes]]) -> tuple[float, float]:
+    """The margins, for short and for longer texts, that best tell learned languages from others.
+
+    Texts kept out of the dictionaries are measured twice: against all
+    languages, and without their own, as if it had not been learned.
+    """
+    if len(content) < 3:
+        return FIXED_MARGIN, FIXED_MARGIN
+    compressors = Compressors({k: [t for i, t in enumerate(v) if i % ASIDE] or v for k, v in content.items()})
+    lead = lambda sizes: (sorted(sizes)[1] - min(sizes)) / min(sizes)
+    margins = []
+    for short in (True, False):
+        learned, others = [], []
+        for number, language in enumerate(compressors.languages):
+            for text in content[language][::ASIDE][: max(1, MOST_ASIDE // len(content))]:
+                if short or len(text) > SHORT_BYTES:
+                    sizes = compressors.sizes(text[:SHORT_BYTES] if short else text)
+                    learned.append(lead(sizes))
+                    others.append(lead(sizes[:number] + sizes[number + 1 :]))
+        wrong = lambda m: COST_OF_REJECTION * sum(x < m for x in learned) + sum(x >= m for x in others)
+        margins.append(min([FIXED_MARGIN, *(x + 1e-6 for x in sorted(others))], key=wrong))
+    return margins[0], margins[1]
 
 
 def identify(text: Column, content: dict[str, list[bytes]]) -> Column:
     """``struct<lang, score, rejected>`` for each whole text.
 
+    Nearly all texts in languages that were not learned are rejected.
     ``lang`` is ``und`` and the row is rejected when the text is null, has no
     letter, or no language was learned.
     """
 
+    margins = rejection_margins(content)
+
     @pandas_udf("lang string, score double, rejected boolean")
     def language(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        compressors = Compressors(content)
+        compressors = Compressors(content, margins)
         for texts in batches:
             yield pd.DataFrame([compressors.identify(t) for t in texts], columns=["lang", "score", "rejected"])
 

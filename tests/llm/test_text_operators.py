@@ -85,6 +85,19 @@ def test_languages_told_apart_and_textless_rows_undetermined(spark):
     assert language_id.keep_identified(rows.limit(0)).columns == rows.columns
 
 
+def test_languages_that_were_not_learned_are_rejected():
+    draw = random.Random(10)
+    # Five languages made up for this test, of which four are learned.
+    words = [["".join(draw.choices("abcdefghijklmnop", k=draw.randint(2, 7))) for _ in range(150)] for _ in range(5)]
+    say = lambda language, n: " ".join(draw.choices(words[language], k=n))
+    content = {str(i): [say(i, 200).encode() for _ in range(60)] for i in range(4)}
+    compressors = language_id.Compressors(content, language_id.rejection_margins(content))
+    for n in (35, 200):
+        known = [compressors.identify(say(i % 4, n)) for i in range(40)]
+        assert [(lang, rejected) for lang, _, rejected in known] == [(str(i % 4), False) for i in range(40)]
+        assert sum(compressors.identify(say(4, n))[2] for _ in range(40)) >= 36
+
+
 def test_main_text_leaves_out_what_surrounds_it():
     story = "It was the first of many days on which they went to the river and " * 4
     page = f"""<html><head><title>T</title><script>var a = "</p>";</script><body class="has-sidebar"><nav><a href=x>Home</a></nav>
