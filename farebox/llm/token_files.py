@@ -20,6 +20,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from farebox.llm.common import in_small_batches
@@ -32,10 +33,10 @@ RECORD_HEAD = struct.Struct("<4sIQIIQ")
 RECORD_MARK = b"TOK1"
 
 #: Bytes of text whose documents share a record, if they are shorter than that.
-TEXT_AT_ONCE = 16_000_000
+TEXT_AT_ONCE = 8_000_000
 
-#: Chunks of text that a worker remembers; some 200 MB.
-REMEMBERED_CHUNKS = 1_000_000
+#: Chunks of text, and parts of them, that a worker remembers besides those of one batch; some 300 MB.
+REMEMBERED = 1_000_000
 
 #: The token that ends each document.
 END_TOKEN = 2
@@ -43,13 +44,18 @@ END_TOKEN = 2
 #: A space that the tokenizer takes as the start of a word, wherever it is.
 WORD_START = re.compile(r"(?<=\S) (?=\S)")
 
+#: The letters that a chunk starts with; the tokenizer cuts behind them.
+LETTERS = regex.compile(r"(?: ?\p{L}+)?")
+
 
 class ChunkTokenizer:
-    """Token ids of texts, with every chunk between two single spaces encoded once.
+    """Token ids of texts, with every part between two single spaces encoded once.
 
     The tokenizer cuts texts before each single space between two characters
-    that are not blank, and encodes what lies between on its own.  So a chunk
-    has the same tokens wherever it occurs.
+    that are not blank, and behind each run of letters, and encodes what lies
+    between on its own.  So a chunk between two such spaces consists of two
+    parts, its leading letters and the rest, that have the same tokens wherever
+    they occur.
     """
 
     def __init__(self, definition: str):
@@ -59,61 +65,88 @@ class ChunkTokenizer:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their names in a text are text
         self.vocabulary = self.tokenizer.get_vocab_size(with_added_tokens=True)
-        self.forget()
+        self.forget_parts()
 
-    def forget(self) -> None:
-        self.known: dict[str, int] = {}
+    def forget_parts(self) -> None:
+        self.part_numbers = {"": 0}
         self.tokens = np.zeros(1 << 20, np.int32)
-        self.starts, self.used = np.zeros(1, np.int64), 0
-
-    def numbers(self, chunks: list[str]) -> np.ndarray:
-        """The number under which each chunk is known, after encoding the new ones."""
-        found = [self.known.get(chunk, -1) for chunk in chunks]
-        if -1 in found:
-            new = list({chunk: None for chunk, number in zip(chunks, found) if number < 0})
-            encoding = self.tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-            ids, chunk_of = np.array(encoding.ids, np.int32), np.array(encoding.word_ids, np.int64)
-            while self.used + len(ids) > len(self.tokens):
-                self.tokens = np.concatenate([self.tokens, np.zeros_like(self.tokens)])
-            self.tokens[self.used : self.used + len(ids)] = ids
-            ends = self.used + np.cumsum(np.bincount(chunk_of, minlength=len(new)))
-            self.starts, self.used = np.concatenate([self.starts, ends]), self.used + len(ids)
-            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-            found = [self.known[chunk] if number < 0 else number for chunk, number in zip(chunks, found)]
-        return np.array(found, np.int64)
+        self.starts = np.zeros(2, np.int64)
+        self.forget_chunks()
+
+    def forget_chunks(self) -> None:
+        #: Chunks by what stands before them: nothing, at the start of a text, or a space.
+        self.chunk_numbers: dict[str, dict[str, int]] = {"": {}, " ": {}}
+        #: For each chunk, the numbers of its parts, and whether it opens or closes with a blank.
+        self.parts, self.blanks = np.zeros((0, 2), np.int64), np.zeros((0, 2), bool)
+
+    def encode_parts(self, parts: list[str]) -> None:
+        """Store the tokens of parts that are not known yet."""
+        encoding = self.tokenizer.encode(parts, is_pretokenized=True, add_special_tokens=False)
+        ids, part_of = np.array(encoding.ids, np.int32), np.array(encoding.word_ids, np.int64)
+        used = self.starts[-1]
+        while used + len(ids) > len(self.tokens):
+            self.tokens = np.concatenate([self.tokens, np.zeros_like(self.tokens)])
+        self.tokens[used : used + len(ids)] = ids
+        self.starts = np.concatenate([self.starts, used + np.cumsum(np.bincount(part_of, minlength=len(parts)))])
+        self.part_numbers.update(zip(parts, range(len(self.part_numbers), len(self.part_numbers) + len(parts))))
+
+    def numbers(self, chunks: list[str], before: str) -> np.ndarray:
+        """The number of each chunk, after encoding those that are new."""
+        known = self.chunk_numbers[before]
+        found = np.array([known.get(chunk, -1) for chunk in chunks], np.int64)
+        missing = np.flatnonzero(found < 0).tolist()
+        if missing:
+            new = list({chunks[i]: None for i in missing})
+            parts = []
+            for chunk in new:
+                chunk = before + chunk
+                letters = LETTERS.match(chunk).end()
+                parts += chunk[:letters], chunk[letters:]
+            self.encode_parts(list({part: None for part in parts if part not in self.part_numbers}))
+            known.update(zip(new, range(len(self.parts), len(self.parts) + len(new))))
+            numbers = np.array([self.part_numbers[part] for part in parts], np.int64).reshape(-1, 2)
+            blanks = np.array([(not c or c[0].isspace(), not c or c[-1].isspace()) for c in new])
+            self.parts, self.blanks = np.concatenate([self.parts, numbers]), np.concatenate([self.blanks, blanks])
+            found[missing] = [known[chunks[i]] for i in missing]
+        return found
 
     def encode(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
         """All token ids of the texts, each followed by ``end``, and how many each text has."""
-        if len(self.known) > REMEMBERED_CHUNKS:
-            self.forget()
-        chunks = pc.split_pattern(texts, " ")
-        bounds = chunks.offsets.to_numpy().astype(np.int64)
+        if len(self.part_numbers) > REMEMBERED:
+            self.forget_parts()
+        if len(self.parts) > REMEMBERED:
+            self.forget_chunks()
+        split = pc.split_pattern(texts, " ")
+        bounds = split.offsets.to_numpy().astype(np.int64)
         bounds -= bounds[0]
-        coded = chunks.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        at = coded.indices.to_numpy().astype(np.int64)
+        coded = split.flatten().dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        at = coded.indices.to_numpy()
+        chunks = self.numbers(distinct.tolist(), " ")[at]
         # Spaces next to other blanks don't start a word; such texts are cut one by one.
-        opens = np.array([not c or c[0].isspace() for c in distinct], bool)[at]
-        closes = np.array([not c or c[-1].isspace() for c in distinct], bool)[at]
+        opens, closes = self.blanks[chunks].T
         opens[bounds[:-1]] = closes[bounds[1:] - 1] = False
         irregular = np.unique(np.searchsorted(bounds, np.flatnonzero(opens | closes), "right") - 1)
-        numbers = self.numbers([" " + c for c in distinct])[at]
-        numbers[bounds[:-1]] = self.numbers([distinct[i] for i in at[bounds[:-1]].tolist()])
-        pieces = np.split(numbers, bounds[1:-1]) if len(irregular) else [numbers]
-        for text in irregular.tolist():
-            first, *others = WORD_START.split(texts[text].as_py())
-            pieces[text] = self.numbers([first] + [" " + c for c in others])
+        chunks[bounds[:-1]] = self.numbers(distinct[at[bounds[:-1]]].tolist(), "")
         if len(irregular):
-            bounds = np.concatenate([[0], np.cumsum([len(p) for p in pieces])])
-        numbers = np.concatenate(pieces)
-        length = self.starts[numbers + 1] - self.starts[numbers]
+            cuts = [WORD_START.split(texts[i].as_py()) for i in irregular.tolist()]
+            first = self.numbers([cut[0] for cut in cuts], "")
+            others = self.numbers([chunk for cut in cuts for chunk in cut[1:]], " ")
+            others = np.split(others, np.cumsum([len(cut) - 1 for cut in cuts])[:-1])
+            pieces = np.split(chunks, bounds[1:-1])
+            for i, text in enumerate(irregular.tolist()):
+                pieces[text] = np.append(first[i], others[i])
+            chunks, bounds = np.concatenate(pieces), np.concatenate([[0], np.cumsum([len(p) for p in pieces])])
+        parts = self.parts[chunks].reshape(-1)
+        start = self.starts[parts]
+        length = self.starts[parts + 1] - start
         before = np.concatenate([[0], np.cumsum(length)])
-        counts = before[bounds[1:]] - before[bounds[:-1]] + 1
+        counts = before[2 * bounds[1:]] - before[2 * bounds[:-1]] + 1
         text_ends = np.cumsum(counts)
         ids = np.full(text_ends[-1], end, np.int32)
         inside = np.ones(len(ids), bool)
         inside[text_ends - 1] = False
-        ids[inside] = self.tokens[np.arange(before[-1]) + np.repeat(self.starts[numbers] - before[:-1], length)]
+        ids[inside] = self.tokens[np.arange(before[-1]) + np.repeat(start - before[:-1], length)]
         return ids, counts
 
 
@@ -227,8 +260,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                         yield some.set_column(3, "token_ids", some.column(3).cast(pa.binary()))
                     start += len(ids)
 
-    spread = files.join(offsets, "part")
-    return spread.mapInArrow(decode, "doc_id long, start long, n_tokens long, token_ids binary")
+    return files.join(F.broadcast(offsets), "part").mapInArrow(decode, "doc_id long, start long, n_tokens long, token_ids binary")
 
 
 def token_file_digests(spark: SparkSession, folder: str, tokenizer_file: str | None = None) -> DataFrame:
