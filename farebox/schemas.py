@@ -102,6 +102,8 @@ class CsvLayout:
     null_tokens: list
     # Integer cells may be written as '1.0' in some files.
     integer_trailing_zero: bool
+    # Cells may stand in double quotes.
+    quoted: bool = False
     aliases: dict = field(default_factory=dict)
 
     @property
@@ -125,6 +127,15 @@ FHV_LAYOUT = CsvLayout(
     integer_trailing_zero=False,
 )
 
+YELLOW_LAYOUT = CsvLayout(
+    service="yellow",
+    columns=[column for column in YELLOW_COLUMNS if column[0] != "source_file"],
+    encoding="UTF-8",
+    null_tokens=GREEN_NULL_TOKENS,
+    integer_trailing_zero=True,
+    quoted=True,
+)
+
 LAYOUTS = {"green": GREEN_LAYOUT, "fhv": FHV_LAYOUT}
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 _BYTES = "ISO-8859-1"
@@ -25,7 +25,6 @@ def split_file_lines(files: DataFrame, root: str) -> DataFrame:
     ending, and a file ending in a newline has an empty last line, as the
     landed line tables do.
     """
-    prefix = root.rstrip("/") + "/"
     text = F.decode(F.col("content"), _BYTES)
     pieces = F.split(text, "\n", -1)
     exploded = files.select(
@@ -36,10 +35,8 @@ def split_file_lines(files: DataFrame, root: str) -> DataFrame:
     with_ending = F.when(F.col("pos") < F.col("pieces") - 1, F.concat(F.col("piece"), F.lit("\n"))).otherwise(
         F.col("piece")
     )
-    local = F.regexp_replace(F.col("path"), r"^file:(//)?", "")
-    relative = F.regexp_replace(local, "^" + re.escape(_strip_scheme(prefix)), "")
     return exploded.select(
-        relative.alias("file_name"),
+        _relative(F.col("path"), root).alias("file_name"),
         (F.col("pos") + 1).cast("bigint").alias("line_no"),
         F.encode(with_ending, _BYTES).alias("line"),
     )
@@ -63,6 +60,33 @@ def landed_lines(spark: SparkSession, root: str, glob: str = "*.csv") -> DataFra
     return split_file_lines(files, root)
 
 
+def numbered_lines(spark: SparkSession, root: str, glob: str = "*") -> DataFrame:
+    """Every text file under ``root`` as numbered lines without their endings, however large it is.
+
+    Spark reads a large file in several splits.  Lines are counted for each
+    split first, so that each knows how many lines precede it.  Gzip files,
+    which can't be split, are read as well.
+    """
+    lines = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob).text(root).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("id"),
+        F.col("value").cast("binary").alias("line"),
+    )
+    splits = lines.groupBy("path", "split").agg(F.min("id").alias("first"), F.count("*").alias("lines"))
+    before = F.sum("lines").over(Window.partitionBy("path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1))
+    starts = splits.select("path", "split", (F.coalesce(before, F.lit(0)) - F.col("first") + 1).alias("shift"))
+    return lines.join(starts, ["path", "split"]).select(
+        _relative(F.col("path"), root).alias("file_name"), (F.col("id") + F.col("shift")).alias("line_no"), "line"
+    )
+
+
+def _relative(path, root: str):
+    """A file's path below ``root``, whether or not either names the local file system."""
+    local = F.regexp_replace(path, r"^file:(//)?", "")
+    return F.regexp_replace(local, "^" + re.escape(_strip_scheme(root.rstrip("/") + "/")), "")
+
+
 def read_typed_csv(spark: SparkSession, root: str, layout, glob: str = "*.csv"):
     """Files of a landing folder parsed under a declared layout, binding
     cells by each file's header; returns the parse result (typed rows of
