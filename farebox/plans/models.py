@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farebox.operators import staging, tables
+from farebox.operators import file_tables, staging, tables
 from farebox.operators.zones import check_unique_key, join_known_zones
 from farebox.session import prepare, run_folder
 from farebox.sources.tables import read_table
@@ -78,11 +78,16 @@ def union_services(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _trip_facts(spark: SparkSession, folder: str, years=(2019, 2020), dedupe: bool = False) -> DataFrame:
+def trip_facts(
+    spark: SparkSession, folder: str, years=(2019, 2020), dedupe: bool = False, files: tuple | None = None
+) -> DataFrame:
+    """Staged yellow and green trips with both zones known, of all monthly files or only of ``files``."""
     zones = read_table(spark, folder, "taxi_zones")
     parts = []
     for service in ("yellow", "green"):
         s = staged(spark, folder, service, years)
+        if files is not None:
+            s = s.filter(F.col("source_file").isin(*files))
         parts.append(staging.dedupe(s) if dedupe else s)
     return staging.facts(parts[0].unionByName(parts[1]), zones)
 
@@ -91,7 +96,26 @@ def fact_trips(
     spark: SparkSession, folder: str, years=(2019, 2020), dedupe: bool = False, root: str | None = None
 ) -> DataFrame:
     """Staged yellow and green trips with both zones known, as a table."""
-    return tables.replace_table(_trip_facts(spark, folder, years, dedupe), "fact_trips", _root(spark, root))
+    return tables.replace_table(trip_facts(spark, folder, years, dedupe), "fact_trips", _root(spark, root))
+
+
+def refresh_fact_files(
+    spark: SparkSession,
+    folder: str,
+    files: tuple = ("yellow_tripdata_2019-02.csv.gz", "yellow_tripdata_2019-03.csv.gz"),
+    name: str = "fact_trips_by_file",
+    years=(2019, 2020),
+) -> DataFrame:
+    """Replace the fact rows of monthly files that were sent again.
+
+    ``name`` is a table of :mod:`farebox.operators.file_tables`.  Rows belong
+    to the file in ``source_file``, whatever month they were picked up in; those
+    of other files are not touched.  Readers see the old rows of all the files
+    or the new ones, and a stopped run can be repeated.
+    """
+    rows = trip_facts(spark, folder, years, files=files)
+    file_tables.replace_files(rows, name, spark.createDataFrame([(f,) for f in files], "source_file string"))
+    return spark.table(name)
 
 
 def fact_fhv_trips(spark: SparkSession, folder: str, years=(2019,), root: str | None = None) -> DataFrame:

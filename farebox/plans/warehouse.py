@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from farebox.functions import times
 from farebox.functions.cleaning import fill_missing, nonzero
-from farebox.operators import tables
+from farebox.operators import file_tables, tables
 from farebox.schemas import YELLOW_COLUMNS
-from farebox.session import prepare, run_folder
+from farebox.session import checkpoint_root, prepare, run_folder
 from farebox.sources.tables import read_table, table_path
 
 log = logging.getLogger("farebox")
@@ -278,6 +278,72 @@ def load_months(
     return appended.agg(F.count("*").alias("rows"))
 
 
+def _content_sums(rows: DataFrame, columns: list, prefix: str) -> DataFrame:
+    """Per source file, its rows and sums of two hashes of each row.
+
+    Sums don't depend on the order of rows, and grow k times when each row
+    occurs k times as often.  Both halves of a hash are summed on their own,
+    so that no sum overflows.
+    """
+    # Hashes pass over NULLs, so which columns are NULL is hashed as well.
+    nulls = F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in columns])
+    types = dict(rows.dtypes)
+    # Adding zero makes the two zeros of floating point one.
+    values = [F.col(c) + F.lit(0.0) if types[c] in ("double", "float") else F.col(c) for c in columns]
+    hashes = [F.xxhash64(F.lit(seed), nulls, *values) for seed in (1, 2)]
+    halves = [half for h in hashes for half in (F.shiftrightunsigned(h, 32), h.bitwiseAND(F.lit(0xFFFFFFFF)))]
+    return rows.groupBy("source_file").agg(
+        F.count("*").alias(f"{prefix}_rows"), F.array(*[F.sum(half) for half in halves]).alias(f"{prefix}_sums")
+    )
+
+
+def compare_loads(lake: DataFrame, stored: DataFrame) -> DataFrame:
+    """``source_file, lake_rows, warehouse_rows, status`` for each file of either table.
+
+    ``status`` is 'ok' if both hold the same rows equally often, 'missing' if
+    the warehouse has none, 'repeated' if it has exactly the lake's rows, each k
+    times as often, 'unknown' if the lake has none, and 'differs' otherwise.
+    """
+    columns = [c for c in lake.columns if c != "source_file"]
+    ours = _content_sums(lake, columns, "lake").withColumnRenamed("source_file", "__file")
+    both = _content_sums(stored, columns, "warehouse").join(ours, F.col("source_file").eqNullSafe(F.col("__file")), "full")
+    times = F.expr("warehouse_rows div lake_rows")
+    same = F.col("warehouse_sums") == F.transform("lake_sums", lambda total: total * times)
+    whole = same & (F.col("warehouse_rows") == F.col("lake_rows") * times)
+    status = (
+        F.when(F.col("lake_rows").isNull(), "unknown")
+        .when(F.col("warehouse_rows").isNull(), "missing")
+        .when(whole & (times == 1), "ok")
+        .when(whole & (times > 1), "repeated")
+        .otherwise("differs")
+    )
+    return both.select(
+        F.coalesce("source_file", "__file").alias("source_file"),
+        F.coalesce("lake_rows", F.lit(0)).alias("lake_rows"),
+        F.coalesce("warehouse_rows", F.lit(0)).alias("warehouse_rows"),
+        status.alias("status"),
+    )
+
+
+def repair_warehouse_loads(spark: SparkSession, folder: str, name: str = "yellow_trips_by_file") -> DataFrame:
+    """Compare a warehouse table with the yellow lake file by file, and put right what differs.
+
+    ``name`` is a table of :mod:`farebox.operators.file_tables`.  Files that
+    were appended twice, in part or never get the lake's rows, and files that
+    the lake doesn't know go; those found ok are not touched.  Returns what was
+    found before the repair, for each file of the lake.
+    """
+    lake = _yellow(spark, folder)
+    checkpoint_root(spark)
+    report = compare_loads(lake, spark.table(name)).checkpoint()
+    wrong = report.filter(F.col("status") != "ok").select("source_file")
+    if not wrong.isEmpty():
+        bad = wrong.withColumnRenamed("source_file", "__bad")
+        rows = lake.join(F.broadcast(bad), F.col("source_file").eqNullSafe(F.col("__bad")), "left_semi")
+        file_tables.replace_files(rows, name, wrong)
+    return report.filter(F.col("status") != "unknown")
+
+
 def external_trip_tables(spark: SparkSession, csv_glob: str, parquet_path: str) -> DataFrame:
     """Register landed green CSV files and a Parquet trip file as external
     tables (no copy) and count the rows of each.
