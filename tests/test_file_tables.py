@@ -67,13 +67,13 @@ def test_every_status_of_a_load(spark):
 def test_repaired_warehouse_equals_the_lake(spark, odd, tmp_path):
     lake = spark.read.parquet(f"{odd}/yellow_trips.parquet")
     part = F.substring("source_file", 17, 7)
-    file_tables.create(lake.filter(part != "2019-05"), "t_loads", str(tmp_path))
-    file_tables.append(lake.filter(part == "2019-02"), "t_loads")
-    file_tables.append(lake.limit(1).withColumn("source_file", F.lit("stray")), "t_loads")
-    untouched = spark.table("t_loads_live").filter(part == "2019-04").collect()
-    status = {r.source_file: r.status for r in warehouse.repair_warehouse_loads(spark, odd, "t_loads").collect()}
+    file_tables.create(lake.filter(part != "2019-05"), "t_repaired", str(tmp_path))
+    file_tables.append(lake.filter(part == "2019-02"), "t_repaired")
+    file_tables.append(lake.limit(1).withColumn("source_file", F.lit("stray")), "t_repaired")
+    untouched = spark.table("t_repaired_live").filter(part == "2019-04").collect()
+    status = {r.source_file: r.status for r in warehouse.repair_warehouse_loads(spark, odd, "t_repaired").collect()}
     assert set(status.values()) <= {"ok", "missing", "repeated"} and len(status) == lake.select("source_file").distinct().count()
-    assert as_multiset(spark.table("t_loads").collect()) == as_multiset(lake.collect())
-    assert spark.table("t_loads_live").filter(part == "2019-04").collect() == untouched
-    again = warehouse.repair_warehouse_loads(spark, odd, "t_loads").collect()
+    assert as_multiset(spark.table("t_repaired").collect()) == as_multiset(lake.collect())
+    assert spark.table("t_repaired_live").filter(part == "2019-04").collect() == untouched
+    again = warehouse.repair_warehouse_loads(spark, odd, "t_repaired").collect()
     assert {r.status for r in again} == {"ok"}
