@@ -38,7 +38,8 @@ UNREAD_ELEMENTS = frozenset(
 #: Elements without an end tag.
 VOID_ELEMENTS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
-#: Elements, and words in class, id and role names, that mark what surrounds an article.
+#: Elements, and words in class, id and role names, that mark what surrounds an article.  The other words
+#: of such a name only say where or in what it is: "share-buttons" marks, "market-share" doesn't.
 SURROUNDING_ELEMENTS = frozenset("aside dialog footer form menu nav search".split())
 SURROUNDING_NAMES = frozenset(
     "ad ads advert advertisement advertisements adverts alert banner breadcrumb breadcrumbs comment comments "
@@ -48,6 +49,13 @@ SURROUNDING_NAMES = frozenset(
     "toolbar widget".split()
 )
 
+LAYOUT_WORDS = frozenset(
+    "area bar block body bottom box btn button buttons card center col column container content data desktop fixed "
+    "footer form global group header icons id in inline inner item items js left links list main mobile module nav "
+    "outer overlay page panel post posts primary right row secondary section site slot sticky text top ui unit up "
+    "widget wrap wrapper".split()
+)
+
 #: These mark the top of a page, but inside an article its own heading.
 TOP_NAMES = frozenset("header masthead".split())
 
@@ -63,6 +71,13 @@ STOP_WORDS = frozenset(
     "también una y ya".split()
 )
 
+#: Words of notices, which tell them from a line of names or figures that lacks stop words as well.
+NOTICE_WORDS = frozenset(
+    "abonnement abonnieren abonnez advertisement anmelden anzeige anuncio aviso consent cookie cookies copyright "
+    "datenschutz disclaimer impressum inscrire javascript login mentions newsletter privacidad privacy publicidad "
+    "publicité registrieren reserved rights sponsored subscribe suscribirse suscríbete unsubscribe werbung".split()
+)
+
 #: Shorter blocks are left to the second pass; from the larger length on, stop words settle it.
 SHORT_CHARS, LONG_CHARS = 70, 200
 FEW_STOP_WORDS, MANY_STOP_WORDS = 0.1, 0.2
@@ -71,8 +86,9 @@ MOSTLY_LINKS = 0.5
 #: Share of a page's longer text that must have many stop words for its language to count as known.
 KNOWN_LANGUAGE = 0.2
 
-#: So many list items in a row that are nothing but links make a menu, even inside an article.
-MENU_ITEMS = 3
+#: So many list items in a row that are nothing but links make a menu, even inside an article, unless they
+#: have more words there than the names in a menu: then they are its sources.
+MENU_ITEMS, MENU_WORDS = 3, 3
 
 
 @dataclass
@@ -90,10 +106,18 @@ class Block:
     def link_share(self) -> float:
         return self.link_chars / max(1, len(self.text))
 
+    @cached_property
+    def words(self) -> list[str]:
+        return re.findall(r"\w+", self.text.lower())
+
     @cached_property
     def stop_word_share(self) -> float:
-        words = re.findall(r"\w+", self.text.lower())
-        return sum(w in STOP_WORDS for w in words) / max(1, len(words))
+        return sum(w in STOP_WORDS for w in self.words) / max(1, len(self.words))
+
+    @property
+    def is_source(self) -> bool:
+        """Whether this is a linked item of an article's list that says more than a menu does."""
+        return bool(self.article) and self.element == "li" and len(self.words) > MENU_WORDS
 
 
 class PageReader(HTMLParser):
@@ -102,6 +126,7 @@ class PageReader(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, bool, int]] = []  # element, surrounding, article
+        self.open_elements: Counter[str] = Counter()
         self.blocks: list[Block] = []
         self.articles = self.links = 0
         self.unread: list[str] = []
@@ -111,6 +136,11 @@ class PageReader(HTMLParser):
         _, surrounding, article = self.open[-1] if self.open else ("", False, 0)
         self.blocks.append(Block(element, surrounding, article))
 
+    def _close(self) -> str:
+        element = self.open.pop()[0]
+        self.open_elements[element] -= 1
+        return element
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "body":
             self.unread.clear()  # a head that was never closed ends here
@@ -123,7 +153,7 @@ class PageReader(HTMLParser):
             self.blocks[-1].parts.append(" ")
         elif tag in BLOCK_ELEMENTS:
             if self.open and self.open[-1][0] == "p" or tag == "li" and self.open and self.open[-1][0] == "li":
-                self.open.pop()
+                self._close()
             if tag not in VOID_ELEMENTS:
                 _, surrounding, article = self.open[-1] if self.open else ("", False, 0)
                 surrounding = surrounding or names_surroundings(tag, dict(attrs), bool(article))
@@ -131,6 +161,7 @@ class PageReader(HTMLParser):
                     self.articles += 1
                     article = self.articles
                 self.open.append((tag, surrounding, article))
+                self.open_elements[tag] += 1
             self.links = 0
             self._start_block(tag)
 
@@ -145,9 +176,9 @@ class PageReader(HTMLParser):
         elif tag == "a":
             self.links = 0
         elif tag in BLOCK_ELEMENTS:
-            names = [element for element, _, _ in self.open]
-            if tag in names:
-                del self.open[len(names) - 1 - names[::-1].index(tag) :]
+            if self.open_elements[tag]:
+                while self._close() != tag:
+                    pass
             self._start_block(self.open[-1][0] if self.open else "body")
 
     def handle_data(self, data: str) -> None:
@@ -168,7 +199,8 @@ def names_surroundings(tag: str, attrs: dict[str, str | None], in_article: bool)
     for name in " ".join(attrs.get(k) or "" for k in ("class", "id", "role")).split():
         words = re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", name).lower())
         if words and words[0] not in ("has", "no", "with", "without"):
-            if SURROUNDING_NAMES.intersection(words) or not in_article and TOP_NAMES.intersection(words):
+            marks = SURROUNDING_NAMES if in_article else SURROUNDING_NAMES | TOP_NAMES
+            if marks.intersection(words) and marks.union(LAYOUT_WORDS).issuperset(words):
                 return True
     return False
 
@@ -186,17 +218,18 @@ def read_blocks(html: str) -> list[Block]:
 def first_pass(block: Block, known_language: bool) -> bool | None:
     """True for main text, False for what surrounds it, None if the block alone doesn't tell.
 
-    An article around it speaks for a block, but doesn't outweigh the wording
-    or the links of a long one.  Few stop words say nothing against an article
-    in a language without a list of them, or against preformatted text.
+    An article around it speaks for a block, but doesn't outweigh its links, nor
+    the wording of a long notice.  Few stop words alone say nothing against a
+    block of an article: names and figures have few as well.
     """
     size = len(block.text)
     if block.link_share >= MOSTLY_LINKS:
-        label = False
+        label = None if block.is_source else False
     elif size < SHORT_CHARS:
         return None
     elif block.stop_word_share < FEW_STOP_WORDS:
-        label = None if block.article and (block.element == "pre" or not known_language) else False
+        notice = known_language and block.element != "pre" and NOTICE_WORDS.intersection(block.words)
+        label = None if block.article and not notice else False
     else:
         label = True if block.stop_word_share >= MANY_STOP_WORDS and size >= LONG_CHARS else None
     if block.article and label is None:
@@ -256,7 +289,7 @@ def main_blocks(html: str) -> list[str]:
     labels = [first_pass(b, known_language) for b in blocks]
     run = 0
     for i, block in enumerate([*blocks, None]):
-        if block and block.element == "li" and block.link_share > 0.8:
+        if block and block.element == "li" and block.link_share > 0.8 and not block.is_source:
             run += 1
         else:
             if run >= MENU_ITEMS:
