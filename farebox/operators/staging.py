@@ -77,12 +77,8 @@ def _source(df: DataFrame, name: str | None) -> Column | None:
     return None
 
 
-def stage(df: DataFrame, service: str, years=None, is_test_run: bool = False, test_rows: int = 100) -> DataFrame:
-    """Rows of one service's table with a listed pickup year, renamed and typed.
-
-    Repeated rows are kept.  ``is_test_run`` keeps any ``test_rows`` rows.
-    """
-    years = tuple(years or DEFAULT_YEARS[service])
+def common_columns(df: DataFrame, service: str) -> DataFrame:
+    """All rows of one service's table, renamed and typed."""
     mapping = SERVICE_COLUMNS[service]
     cols = []
     for name, spark_type in STAGED_COLUMNS:
@@ -92,7 +88,16 @@ def stage(df: DataFrame, service: str, years=None, is_test_run: bool = False, te
         src = _source(df, mapping[name])
         value = src if src is not None else F.lit(None)
         cols.append(value.cast(spark_type).alias(name))
-    pickup = _source(df, mapping["pickup_datetime"])
+    return df.select(*cols)
+
+
+def stage(df: DataFrame, service: str, years=None, is_test_run: bool = False, test_rows: int = 100) -> DataFrame:
+    """Rows of one service's table with a listed pickup year, renamed and typed.
+
+    Repeated rows are kept.  ``is_test_run`` keeps any ``test_rows`` rows.
+    """
+    years = tuple(years or DEFAULT_YEARS[service])
+    pickup = _source(df, SERVICE_COLUMNS[service]["pickup_datetime"])
     # Year bounds as a timestamp range, so the filter reaches the scan.
     cond = F.lit(False)
     for y in years:
@@ -100,7 +105,7 @@ def stage(df: DataFrame, service: str, years=None, is_test_run: bool = False, te
             (pickup >= F.lit(f"{y:04d}-01-01 00:00:00").cast("timestamp_ntz"))
             & (pickup < F.lit(f"{y + 1:04d}-01-01 00:00:00").cast("timestamp_ntz"))
         )
-    staged = df.filter(cond).select(*cols)
+    staged = common_columns(df.filter(cond), service)
     return staged.limit(test_rows) if is_test_run else staged
 
 
@@ -131,6 +136,27 @@ def facts(staged: DataFrame, zones: DataFrame) -> DataFrame:
     return joined.select(*STAGED_NAMES, *FACT_ZONE_COLUMNS)
 
 
+def late_rows(trips: DataFrame) -> DataFrame:
+    """Trips in common columns whose pickup lies outside the month in their file's name.
+
+    ``kind`` is 'late' for a pickup in the month before the file's, else
+    'clock_error'.  ``belongs_year`` and ``belongs_month`` are those of the
+    pickup for a late trip, and the file's for a clock error, whose own date
+    can't be right.
+    """
+    part = lambda number: F.regexp_extract("source_file", r"_(\d{4})-(\d{2})", number).try_cast("int")
+    file_year, file_month = part(1), part(2)
+    year, month = F.year("pickup_datetime"), F.month("pickup_datetime")
+    months_late = (file_year * 12 + file_month) - (year * 12 + month)
+    late = months_late == 1
+    return trips.filter(months_late != 0).select(
+        *STAGED_NAMES,
+        F.when(late, "late").otherwise("clock_error").alias("kind"),
+        F.when(late, year).otherwise(file_year).alias("belongs_year"),
+        F.when(late, month).otherwise(file_month).alias("belongs_month"),
+    )
+
+
 def reconcile(staged: DataFrame, zones: DataFrame) -> DataFrame:
     """Per service: staged rows, rows lost to an unknown pickup, rows lost to
     an unknown drop-off, and fact rows.

@@ -125,6 +125,13 @@ def fact_fhv_trips(spark: SparkSession, folder: str, years=(2019,), root: str |
     return tables.replace_table(df, "fact_fhv_trips", _root(spark, root))
 
 
+def late_row_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """The late and clock-error trips of every monthly file, with the month they belong to."""
+    prepare(spark)
+    parts = [staging.common_columns(read_table(spark, folder, table), service) for service, table in SERVICE_TABLES.items()]
+    return staging.late_rows(parts[0].unionByName(parts[1]).unionByName(parts[2]))
+
+
 def known_zone_trips(spark: SparkSession, folder: str) -> DataFrame:
     """All yellow trips whose two ends are known zones, zone names attached."""
     prepare(spark)

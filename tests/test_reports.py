@@ -17,6 +17,7 @@ JOBS = {
     "stage_trips": models.stage_trips,
     "union_services": models.union_services,
     "fact_trips": models.fact_trips,
+    "late_row_ledger": models.late_row_ledger,
     "fact_fhv_trips": models.fact_fhv_trips,
     "known_zone_trips": models.known_zone_trips,
     "service_share": models.service_share,
