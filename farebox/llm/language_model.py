@@ -19,7 +19,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from farebox.llm.common import fold, in_small_batches, materialised
+from farebox.llm.common import bounded_sample, fold, in_small_batches, materialised
 from farebox.sources.tables import read_table
 
 #: Words with a symbol of their own, latent states, and rounds of Baum-Welch over all training texts.
@@ -217,32 +217,37 @@ class WordTable:
         found = found.sort_values("word")
         return WordTable(found.word.to_numpy(), found["count"].to_numpy(), found.symbol.to_numpy())
 
-    def look_up(self, key: int) -> tuple[int, int]:
-        """Symbol and count of a word; the count is -1 if it isn't in the table."""
-        at = int(np.searchsorted(self.keys, key))
-        if at < len(self.keys) and self.keys[at] == key:
-            return int(self.symbols[at]), int(self.counts[at])
-        return OTHER, -1
+    def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Symbols and counts of words; the count is -1 if a word isn't in the table."""
+        if not len(self.keys):
+            return np.full(len(keys), OTHER), np.full(len(keys), -1)
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        listed = self.keys[at] == keys
+        return np.where(listed, self.symbols[at], OTHER), np.where(listed, self.counts[at], -1)
 
 
-class KnownWords(dict):
-    """Word -> its place in arrays of symbols, logarithms of counts (-1 if not in the table) and keys."""
+class KnownWords:
+    """Words met so far, with their symbols, logarithms of counts (-1 if not in the table) and keys by place."""
 
     def __init__(self, table: WordTable):
-        super().__init__()
         self.table = table
-        room = COUNTED_WORDS + 1
-        self.symbols, self.logs, self.keys = np.zeros(room, np.uint16), np.zeros(room), np.zeros(room, np.int64)
+        self.forget()
 
-    def __missing__(self, word: bytes) -> int:
-        place, key = len(self), word_key(word)
-        if place == len(self.keys):  # a single text with more words than that
-            self.symbols, self.logs, self.keys = (np.resize(a, 2 * place) for a in (self.symbols, self.logs, self.keys))
-        symbol, count = self.table.look_up(key)
-        self.symbols[place], self.keys[place] = symbol, key
-        self.logs[place] = np.log10(count + 1) if count >= 0 else -1.0
-        self[word] = place
-        return place
+    def forget(self) -> None:
+        self.places: dict[bytes, int] = {}
+        self.symbols, self.logs, self.keys = np.zeros(0, np.uint16), np.zeros(0), np.zeros(0, np.int64)
+
+    def learn(self, texts: list[list[bytes]]) -> None:
+        """Look up all words of some texts that are new."""
+        if len(self.places) > COUNTED_WORDS:
+            self.forget()
+        new = list(set().union(*texts).difference(self.places))
+        keys = np.fromiter(map(word_key, new), np.int64, len(new))
+        symbols, counts = self.table.look_up(keys)
+        self.places.update(zip(new, range(len(self.places), len(self.places) + len(new))))
+        self.symbols = np.concatenate([self.symbols, symbols.astype(np.uint16)])
+        self.logs = np.concatenate([self.logs, np.where(counts >= 0, np.log10(np.maximum(counts, 0) + 1), -1.0)])
+        self.keys = np.concatenate([self.keys, keys])
 
 
 def as_symbols(documents: DataFrame, table: WordTable, texts: int) -> DataFrame:
@@ -256,12 +261,10 @@ def as_symbols(documents: DataFrame, table: WordTable, texts: int) -> DataFrame:
     def convert(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known, end = KnownWords(table), float(np.log10(texts + 1))
         for batch in batches:
-            rows = []
-            for text in batch.text:
-                if len(known) > COUNTED_WORDS // 2:
-                    known.clear()
-                spoken = words(text)
-                places = np.fromiter(map(known.__getitem__, spoken), np.int64, len(spoken))
+            rows, texts_here = [], [words(text) for text in batch.text]
+            known.learn(texts_here)
+            for spoken in texts_here:
+                places = np.fromiter(map(known.places.__getitem__, spoken), np.int64, len(spoken))
                 symbols, logs = known.symbols[places], known.logs[places]
                 others, listed = symbols == OTHER, logs > 0
                 rest = known.keys[places[~listed]]
@@ -355,8 +358,9 @@ def score_texts(documents: DataFrame) -> DataFrame:
 
     rows = materialised(as_symbols(documents, table, texts))
     taught = rows.where(~F.col("held_out"))
-    sample = taught.orderBy(F.xxhash64("doc_id"), "doc_id").select(F.substring("symbols", 1, 4 * STRETCH)).limit(FIRST_TEXTS)
-    model = first_model(unpack(r[0] for r in sample.collect()), symbols + OTHER + 1)
+    sample = bounded_sample(taught.select("doc_id", "symbols", F.lit(0).alias("all")), "all", "doc_id", FIRST_TEXTS)
+    first_texts = sample.orderBy("doc_id").select("symbols").collect()
+    model = first_model(unpack(r.symbols for r in first_texts), symbols + OTHER + 1)
     for _ in range(ROUNDS if texts else 0):
         model = baum_welch_round(taught, model)
 
