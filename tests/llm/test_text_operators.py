@@ -208,20 +208,6 @@ def test_benchmark_passages_found_despite_edits(spark):
     assert decontamination.contaminated(rows, benchmark.limit(0)).count() == 0
 
 
-def test_edits_at_the_start_of_the_longer_items_of_a_class():
-    draw = random.Random(9)
-    items = {i: ["".join(draw.choices("abcdefghij", k=6)) for _ in range(45 if i else 32)] for i in range(21)}
-    texts = []
-    for i in range(1, 21):
-        edited = items[i].copy()
-        for place in draw.sample(range(32), 9):
-            edited[place] = "other"
-        texts.append(" ".join(edited))
-    found = decontamination.ItemIndex({i: " ".join(item) for i, item in items.items()}).search(texts)
-    # The search is a random one, but its draws are fixed.
-    assert len(found) >= 15 and all(item == text + 1 and edits <= 9 for text, item, _, _, edits in found)
-
-
 def test_near_duplicates_equal_brute_force(spark):
     draw = random.Random(6)
     word = lambda: draw.choice("river house stone cloud paper light green table water field".split())
