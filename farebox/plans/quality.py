@@ -8,7 +8,7 @@ row is counted in each task before anything is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farebox.functions import times
@@ -99,3 +99,62 @@ def batch_profile(
         ]
     )
     return counts.select(F.inline(entries))
+
+
+DRIFT_NUMBERS = ("passenger_count", "trip_distance", "fare_amount", "tolls_amount", "tip_amount")
+DRIFT_CATEGORIES = ("PULocationID", "DOLocationID", "payment_type")
+
+
+def value_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the values of each tip-model column moved from one monthly file to the next.
+
+    ``drift`` is the greatest distance between the two distributions of a number,
+    or the share of a category's rows that changed value, from 0 to 1.  Missing
+    values are left out of it and reported as ``null_share``; it is NULL when a
+    month has nothing but missing values.
+
+    Trips are counted by value first, so what follows handles distinct values.
+    """
+    file_month = [F.regexp_extract("source_file", r"(\d{4})-(\d{2})", i).try_cast("int") for i in (1, 2)]
+    cells = F.array(*[
+        F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value")) for c in DRIFT_NUMBERS + DRIFT_CATEGORIES
+    ])
+    counts = (
+        _yellow(spark, folder)
+        .select((file_month[0] * 12 + file_month[1] - 1).alias("month"), F.inline(cells))
+        .filter(F.col("month").isNotNull())
+        .groupBy("month", "column", "value")
+        .agg(F.count("*").alias("trips"))
+    )
+    # A handful of rows: one for each month.
+    months = counts.select("month").distinct().select(
+        "month", F.lead("month").over(Window.orderBy("month")).alias("next"), F.lag("month").over(Window.orderBy("month")).alias("before")
+    )
+    # Each count stands in its own month and, as the earlier one, in the next.
+    sides = F.array(
+        F.struct(F.col("month").alias("at"), F.col("trips").alias("new"), F.lit(0).cast("bigint").alias("old")),
+        F.struct(F.col("next").alias("at"), F.lit(0).cast("bigint").alias("new"), F.col("trips").alias("old")),
+    )
+    both = (
+        counts.join(F.broadcast(months), "month")
+        .select("column", "value", F.inline(sides))
+        .groupBy("at", "column", "value")
+        .agg(F.sum("new").alias("new"), F.sum("old").alias("old"))
+    )
+    group, known = Window.partitionBy("at", "column"), F.col("value").isNotNull()
+    below = group.orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    trips = lambda side: F.when(known, F.col(side)).otherwise(0)
+    total = lambda side: F.nullif(F.sum(trips(side)).over(group), F.lit(0))
+    distance = F.sum(trips("new")).over(below) / total("new") - F.sum(trips("old")).over(below) / total("old")
+    change = trips("new") / total("new") - trips("old") / total("old")
+    moved = both.select("at", "column", "value", "new", F.abs(distance).alias("distance"), F.abs(change).alias("change"))
+    drift = F.when(F.col("column").isin(*DRIFT_CATEGORIES), F.sum("change") / 2).otherwise(F.max("distance"))
+    return (
+        moved.groupBy("at", "column")
+        .agg(
+            (F.sum(F.when(~known, F.col("new")).otherwise(0)) / F.sum("new")).alias("null_share"),
+            F.round(drift, 9).alias("drift"),
+        )
+        .join(F.broadcast(months.filter(F.col("before").isNotNull()).select(F.col("month").alias("at"))), "at")
+        .select(F.floor(F.col("at") / 12).cast("int").alias("year"), (F.col("at") % 12 + 1).cast("int").alias("month"), "column", "null_share", "drift")
+    )

@@ -333,3 +333,47 @@ def monthly_service_volumes(spark: SparkSession, folder: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def peak_trips_per_base(spark: SparkSession, folder: str) -> DataFrame:
+    """The most FHV trips that each base had under way at once, by pickup day.
+
+    A trip sent twice counts once, and one without a later drop-off never.  A
+    trip that ends as another starts doesn't overlap it.
+
+    Trips under way are pickups less drop-offs so far.  They are summed within
+    each hour of a base and carried from hour to hour, so that no task has to
+    put all trips of a large base in order.
+    """
+    prepare(spark)
+    trips = read_table(spark, folder, "fhv_trips").distinct().filter("dropoff_datetime > pickup_datetime")
+    moments = F.array(
+        F.struct(F.col("pickup_datetime").alias("at"), F.lit(1).alias("started"), F.lit(1).alias("change")),
+        F.struct(F.col("dropoff_datetime").alias("at"), F.lit(0).alias("started"), F.lit(-1).alias("change")),
+    )
+    base = F.col("dispatching_base_num")
+    changes = (
+        trips.select(base, F.inline(moments))
+        .groupBy(base, "at")
+        .agg(F.sum("started").alias("started"), F.sum("change").alias("change"))
+        .withColumn("hour", F.floor(times.epoch_seconds("at") / 3600))
+    )
+    earlier = Window.partitionBy("of_base").orderBy("from_hour").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        changes.groupBy(base.alias("of_base"), F.col("hour").alias("from_hour"))
+        .agg(F.sum("change").alias("change"))
+        .select("of_base", "from_hour", F.coalesce(F.sum("change").over(earlier), F.lit(0)).alias("carried"))
+    )
+    so_far = Window.partitionBy(base, "hour").orderBy("at")
+    under_way = changes.withColumn("peak_trips", F.sum("change").over(so_far)).join(
+        carried, base.eqNullSafe(F.col("of_base")) & (F.col("hour") == F.col("from_hour"))
+    ).withColumn("peak_trips", F.col("peak_trips") + F.col("carried"))
+    return (
+        under_way.filter(F.col("started") > 0)
+        .groupBy(base, F.to_date("at").alias("pickup_date"))
+        .agg(
+            F.sum("started").alias("trips"),
+            F.max("peak_trips").alias("peak_trips"),
+            F.min(F.struct(-F.col("peak_trips"), "at"))["at"].alias("peak_at"),
+        )
+    )

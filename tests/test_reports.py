@@ -41,6 +41,8 @@ JOBS = {
     "hourly_pickup_profile": models.hourly_pickup_profile,
     "zone_pair_flows": models.zone_pair_flows,
     "base_daily_activity": models.base_daily_activity,
+    "peak_trips_per_base": reports.peak_trips_per_base,
+    "value_drift": quality.value_drift,
 }
 
 COMPARED = [
