@@ -75,9 +75,15 @@ def numbered_lines(spark: SparkSession, root: str, glob: str = "*") -> DataFrame
     )
     splits = lines.groupBy("path", "split").agg(F.min("id").alias("first"), F.count("*").alias("lines"))
     before = F.sum("lines").over(Window.partitionBy("path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1))
-    starts = splits.select("path", "split", (F.coalesce(before, F.lit(0)) - F.col("first") + 1).alias("shift"))
-    return lines.join(starts, ["path", "split"]).select(
-        _relative(F.col("path"), root).alias("file_name"), (F.col("id") + F.col("shift")).alias("line_no"), "line"
+    starts = splits.select(
+        "path",
+        "split",
+        _relative(F.col("path"), root).alias("file_name"),
+        (F.coalesce(before, F.lit(0)) - F.col("first") + 1).alias("shift"),
+    )
+    # One row per split, so a broadcast is small beside the text, which stays where it was read.
+    return lines.join(F.broadcast(starts), ["path", "split"]).select(
+        "file_name", (F.col("id") + F.col("shift")).alias("line_no"), "line"
     )
 
 

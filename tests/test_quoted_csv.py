@@ -9,6 +9,7 @@ from datetime import datetime
 
 from farebox.plans import ingest
 from farebox.schemas import YELLOW_LAYOUT
+from farebox.session import sql_settings
 from farebox.sources.landing import numbered_lines
 
 HEADER = ["tip_amount", "VENDORID", "pickup_place", "tpep_pickup_datetime", "trip_distance", "store_and_fwd_flag"]
@@ -36,6 +37,15 @@ def test_numbered_lines_of_files_in_several_splits(spark, tmp_path):
     assert found == expected + [("yellow_tripdata_2019-04.csv", 1, "one line without an end")]
 
 
+def test_lines_are_numbered_where_they_are_read(spark, tmp_path):
+    write_files(tmp_path / "in", {"2019-01": "a\nb\n", "2019-02": "c\n"})
+    with sql_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        lines = numbered_lines(spark, str(tmp_path / "in"))
+        plan = lines._jdf.queryExecution().executedPlan().toString()
+        assert lines.count() == 3
+    assert "SortMergeJoin" not in plan
+
+
 def test_quoted_cells_are_read_as_a_csv_reader_does(spark, tmp_path):
     draw = random.Random(6)
     places = ["", ' "Q", é ', ",", '"', '""', "a,b", " blank ", "plain", "Queens, J''F \"K\""]
