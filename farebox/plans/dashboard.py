@@ -59,6 +59,14 @@ def _load_service(spark: SparkSession, service: str, lines: DataFrame, zones: Da
     )
 
 
+def add_figures(figures: DataFrame, ledger: str) -> None:
+    """Store the figures of new files, a few rows for each, at once or not at all.
+
+    Only these rows go to one task; what they are made from stays spread.
+    """
+    figures.repartition(1).write.mode("append").parquet(ledger)
+
+
 def run_landing_to_dashboard(spark: SparkSession, folder: str, root: str | None = None) -> RunReport:
     """Take landed files that are new to ``root`` to the lake, the fact tables and the figures.
 
@@ -78,8 +86,7 @@ def run_landing_to_dashboard(spark: SparkSession, folder: str, root: str | None
             _load_service(spark, service, lines.filter(F.col("file_name").startswith(f"{service}/")), zones, root, first)
             for service in LAYOUTS
         ]
-        # A few rows for each file, stored at once or not at all.
-        parts[0].unionByName(parts[1]).coalesce(1).write.mode("append").parquet(ledger)
+        add_figures(parts[0].unionByName(parts[1]), ledger)
     figures = spark.read.schema(_FIGURES).parquet(ledger)
     rejected = sorted(r.file_name for r in figures.filter("status = 'rejected'").select("file_name").collect())
     months = figures.filter("trips > 0").groupBy("service", "year", "month").agg(F.sum("trips").alias("trips"))

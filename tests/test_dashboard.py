@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from farebox.operators import staging
 from farebox.plans import dashboard
+from farebox.plans.dashboard import add_figures
 from farebox.schemas import LAYOUTS
 from farebox.sources.csv_lines import parse_files
 
@@ -36,3 +38,10 @@ def test_later_files_add_to_the_figures(spark, small, tmp_path):
         assert as_multiset(report.output.collect()) == want
         assert report.details["rejected_files"] == sorted(rejected)
         assert sum(spark.table(name).count() for name in dashboard.FACT_TABLES.values()) == sum(r[-1] for r in want)
+
+
+def test_figures_are_worked_out_in_several_tasks(spark, tmp_path):
+    task = F.udf(lambda _: TaskContext.get().partitionId(), "int")
+    add_figures(spark.range(0, 4, 1, 4).select("id", task("id").alias("task")), str(tmp_path / "figures"))
+    assert len(list((tmp_path / "figures").glob("part-*"))) == 1
+    assert {r.task for r in spark.read.parquet(str(tmp_path / "figures")).collect()} == {0, 1, 2, 3}
