@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from farebox.schemas import GREEN_LAYOUT, ddl
-from farebox.sources.csv_lines import parse_files
+from farebox.session import run_folder
+from farebox.sources.csv_lines import parse_files, stage_files
 from farebox.sources.landing import split_file_lines
 from farebox.streaming import NEVER_TOO_OLD
 
@@ -38,8 +39,14 @@ def start_green_landing(
     checkpoint: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int = 16 * 2**30,
 ) -> StreamingQuery:
-    """Start the conversion stream; ``available_now`` stops once caught up."""
+    """Start the conversion stream; ``available_now`` stops once caught up.
+
+    A batch takes files up to ``max_bytes_per_trigger``, however many they are,
+    so that small files don't need a batch for every few of them.  With
+    ``max_files_per_trigger`` their number is the limit instead.
+    """
     reader = (
         spark.readStream.format("binaryFile")
         .schema(BINARY_FILE_SCHEMA)
@@ -49,16 +56,20 @@ def start_green_landing(
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     files = reader.load(landing)
 
     def convert(batch: DataFrame, batch_id: int) -> None:
         lines = split_file_lines(batch.select("path", "content"), landing)
-        parsed = parse_files(lines, GREEN_LAYOUT, keep=["file_name"])
-        parsed.rows.write.mode("overwrite").parquet(f"{lake}/batch={batch_id}")
-        problems = parsed.problems().join(parsed.rejected.select("file_name"), "file_name", "left_semi")
+        staged = stage_files(lines, GREEN_LAYOUT, run_folder(spark, "staged_csv"))
+        staged.rows.write.mode("overwrite").parquet(f"{lake}/batch={batch_id}")
+        # Only the files that turned out bad are parsed again, for their problems.
+        bad = lines.join(staged.rejected.select("file_name"), "file_name", "left_semi")
+        problems = parse_files(bad, GREEN_LAYOUT).problems()
         problems.write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
         # One name per rejected file of this batch.
-        rejected = sorted(r.file_name for r in parsed.rejected.select("file_name").collect())
+        rejected = sorted(r.file_name for r in staged.rejected.select("file_name").collect())
         if rejected:
             log.warning("batch %s quarantined %s", batch_id, rejected)
 

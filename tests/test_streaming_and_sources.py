@@ -57,6 +57,19 @@ def test_landing_stream_converts_each_file_once(spark, tmp_path):
     assert bad == {"green/2019/02/c.csv"}
 
 
+def test_landing_stream_takes_small_files_by_their_size(spark, tmp_path):
+    # Invented green files of one line each.
+    for i in range(20):
+        _write(f"{tmp_path}/landing/green/{i}.csv", GREEN_HEADER + "\n" + _green_line(1, i) + "\n")
+    size = os.path.getsize(f"{tmp_path}/landing/green/19.csv")
+    for limit, batches in ((10 * size, {2, 3}), (None, {1})):
+        lake, *rest = (f"{tmp_path}/{limit}/{p}" for p in ("lake", "quarantine", "ckpt"))
+        limits = {"max_bytes_per_trigger": limit} if limit else {}
+        landing_stream.start_green_landing(spark, f"{tmp_path}/landing", lake, *rest, **limits).awaitTermination()
+        assert len([f for f in os.listdir(lake) if f.startswith("batch=")]) in batches
+        assert landing_stream.converted_rows(spark, lake).select("file_name").distinct().count() == 20
+
+
 def test_daily_zone_stream_equals_batch_count(spark, small, tmp_path):
     yellow = spark.read.parquet(table_path(small, "yellow_trips"))
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in yellow.schema.fields)
