@@ -10,10 +10,13 @@ A file must fit in one task's memory, which holds for monthly chunk files.
 
 from __future__ import annotations
 
+import csv
 import re
+from collections import Counter
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 _BYTES = "ISO-8859-1"
 
@@ -103,7 +106,7 @@ def read_typed_csv(spark: SparkSession, root: str, layout, glob: str = "*.csv"):
 
 
 def file_headers(spark: SparkSession, paths) -> DataFrame:
-    """First line of each text file: ``path, header``.
+    """First line of each text file that isn't blank: ``path, header``.
 
     Only lines from the start of a file are considered, and the first of them
     is found with a per-file minimum, never by holding a file in one group.
@@ -114,41 +117,95 @@ def file_headers(spark: SparkSession, paths) -> DataFrame:
         F.monotonically_increasing_id().alias("pos"),
         F.col("value"),
     )
-    firsts = lines.filter(F.col("block_start") == 0).groupBy("path").agg(
+    firsts = lines.filter((F.col("block_start") == 0) & (F.trim("value") != "")).groupBy("path").agg(
         F.min_by("value", "pos").alias("header")
     )
     return firsts
 
 
+def header_names(header: str, options: dict) -> list[str]:
+    """The column names that Spark's CSV reader gives to a header: empty and repeated ones get their place."""
+    quote, sep = options.get("quote", '"'), options.get("sep", options.get("delimiter", ","))
+    cells = next(csv.reader([header.rstrip("\r")], delimiter=sep, quotechar=quote))
+    times = Counter(cell.lower() for cell in cells)
+    return [f"_c{i}" if not c else f"{c}{i}" if times[c.lower()] > 1 else c for i, c in enumerate(cells)]
+
+
+def cell_fields(width: int) -> StructType:
+    """Columns ``_c0``, ``_c1`` and so on for the cells of a CSV line, as text."""
+    return StructType([StructField(f"_c{i}", StringType()) for i in range(width)])
+
+
+#: Types that are inferred for a column; a bit for each says whether a cell has it.  Others are text.
+_TYPES = ("int", "bigint", "decimal(38,0)", "double", "date", "timestamp", "boolean", "string")
+
+
+def _type_bit(cell: Column) -> Column:
+    """The bit of the narrowest type that a cell's text has; NULL for an empty cell."""
+    fits = lambda kind: cell.try_cast(kind).isNotNull()
+    whole = cell.rlike(r"^[+-]?\d{1,38}$")
+    # Patterns first: a failed cast is many times slower.
+    number = cell.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?[dDfF]?\s*$") | cell.isin("NaN", "Inf", "-Inf", "Infinity", "+Infinity", "-Infinity")
+    tests = (
+        whole & fits("int"), whole & fits("bigint"), whole, number & fits("double"),
+        cell.rlike(r"^\d{4}-\d\d-\d\d$") & fits("date"), cell.rlike(r"\d[-:]") & fits("timestamp"), F.lower(cell).isin("true", "false"), F.lit(True),
+    )
+    return F.when(cell != "", F.coalesce(*[F.when(test, F.lit(1 << bit)) for bit, test in enumerate(tests)]))
+
+
+def _common_type(bits: int | None) -> str:
+    """The type that holds all cells whose bits were found."""
+    found = [kind for bit, kind in enumerate(_TYPES) if (bits or 0) >> bit & 1]
+    if not found or len(found) > 1 and not (set(found) <= set(_TYPES[:4]) or found == ["date", "timestamp"]):
+        return "string"
+    return found[-1]
+
+
 def scan_csv(spark: SparkSession, paths, infer: bool = True, options: dict | None = None) -> DataFrame:
     """Read headed CSV files, binding columns by each file's own header.
 
     Spark's CSV reader binds columns by position after the first file's
-    header, so files are grouped by header and each group is read on its
-    own; groups are stacked by column name.  Where groups infer different
-    types for a column, it is read as text.
+    header, so all files are read as cells in one scan, and each cell is then
+    taken from the place that its file's header gives to the column.  Types are
+    inferred for the files of each distinct header; where these differ for a
+    column, it is read as text.
     """
-    opts = {"header": "true", "inferSchema": "true" if infer else "false", **(options or {})}
-    # One row per file: the grouping is as large as the file list.
-    groups: dict = {}
-    for r in file_headers(spark, paths).collect():
-        groups.setdefault(r.header.rstrip("\r"), []).append(r.path)
-    frames = [spark.read.options(**opts).csv(sorted(p)) for _, p in sorted(groups.items())]
-    if not frames:
+    opts = {**(options or {}), "header": "true"}
+    # One row per file: what is held here is as large as the file list.
+    files = [(r.path, r.header.rstrip("\r")) for r in file_headers(spark, paths).collect()]
+    if not files:
         return spark.createDataFrame([], "value string")
-    types: dict = {}
-    for f in frames:
-        for field in f.schema.fields:
-            types.setdefault(field.name, set()).add(field.dataType.simpleString())
-    merged = {name: (t.pop() if len(t) == 1 else "string") for name, t in types.items()}
-    order = list(types)
-    out = None
-    for f in frames:
-        cast = f.select(
-            *[
-                (F.col(f"`{c}`") if c in f.columns else F.lit(None)).cast(merged[c]).alias(c)
-                for c in order
-            ]
-        )
-        out = cast if out is None else out.unionByName(cast)
-    return out
+    names = {header: header_names(header, opts) for header in sorted({header for _, header in files})}
+    order = list(dict.fromkeys(name for own in names.values() for name in own))
+    width = max(map(len, names.values()))
+    cells = spark.read.options(**opts).schema(cell_fields(width)).csv(paths).select(
+        F.col("_metadata.file_path").alias("path"), F.array(*[f"_c{i}" for i in range(width)]).alias("cells")
+    )
+    number = {header: i for i, header in enumerate(names)}
+    places = {header: [own.index(c) if c in own else None for c in order] for header, own in names.items()}
+
+    def bound(types: dict[str, list]) -> DataFrame:
+        rows = [(path, number[header], places[header], types.get(header)) for path, header in files]
+        headers = spark.createDataFrame(rows, "path string, header int, places array<int>, types array<string>")
+        return cells.join(F.broadcast(headers), "path")
+
+    cell = lambda i: F.get("cells", F.get("places", F.lit(i)))
+    if not infer:
+        return bound({}).select(*[cell(i).alias(c) for i, c in enumerate(order)])
+    # One row for each column of a distinct header.
+    cell_types = bound({}).select("header", F.posexplode("cells").alias("place", "cell")).groupBy("header", "place")
+    bits = {(r.header, r.place): r.bits for r in cell_types.agg(F.bit_or(_type_bit(F.col("cell"))).alias("bits")).collect()}
+    types = {
+        header: [None if place is None else _common_type(bits.get((number[header], place))) for place in own]
+        for header, own in places.items()
+    }
+
+    def typed(i: int) -> Column:
+        kinds = sorted({own[i] for own in types.values()} - {None})
+        if len(kinds) == 1:
+            return cell(i).try_cast(kinds[0])
+        # As text, a value looks as its type in the files of the same header writes it.
+        texts = [F.when(F.get("types", F.lit(i)) == kind, cell(i).try_cast(kind).cast("string")) for kind in kinds]
+        return F.coalesce(*texts)
+
+    return bound(types).select(*[typed(i).alias(c) for i, c in enumerate(order)])

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import itertools
 import os
+from collections import Counter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 from farebox.functions.ordinal import exact_middle_by, global_ordinal
 from farebox.operators.drift import schema_drift
 from farebox.sources import jdbc
-from farebox.sources.landing import landed_lines, scan_csv
+from farebox.sources.landing import header_names, landed_lines, scan_csv
 from farebox.sources.tables import table_path
 from farebox.streaming import landing as landing_stream
 from farebox.streaming import pickups
@@ -106,6 +108,29 @@ def test_scan_binds_by_each_header(spark, tmp_path):
     assert [tuple(r) for r in rows] == [(1, 2), (1, 2)]
 
 
+def test_scan_reads_files_of_all_headers_at_once(spark, tmp_path, capsys):
+    # Invented files, each with an order of columns of its own.
+    values = {"a": "1", "b": "2.50", "c": "2019-01-02 03:04:05", "d": "x", "e": ""}
+    for number, names in enumerate(itertools.islice(itertools.permutations(values), 30)):
+        _write(f"{tmp_path}/{number}.csv", "\n" * (number % 2) + ",".join(names) + "\n" + ",".join(values[n] for n in names) + "\r\n")
+    _write(f"{tmp_path}/text.csv", "a,A,f,c\n7,8,true,2019-01-02\n9.0,,false,\n")
+    _write(f"{tmp_path}/blank.csv", "\n\n")
+    _write(f"{tmp_path}/names/x.csv", 'a,A,f,,"b,c",c\n')
+    assert header_names('a,A,f,,"b,c",c', {}) == spark.read.csv(f"{tmp_path}/names", header=True).columns
+    rows = scan_csv(spark, f"{tmp_path}/*.csv")
+    rows.explain()
+    assert capsys.readouterr().out.count("FileScan csv") == 1
+    assert dict(rows.dtypes) == {
+        "a": "int", "b": "double", "c": "string", "d": "string", "e": "string", "a0": "double", "A1": "int", "f": "boolean",
+    }
+    got = Counter(tuple(r) for r in rows.select("a", "b", "c", "d", "e", "a0", "f").collect())
+    assert got == {
+        (1, 2.5, "2019-01-02 03:04:05", "x", None, None, None): 30,
+        (None, None, "2019-01-02", None, None, 7.0, True): 1,
+        (None, None, None, None, None, 9.0, False): 1,
+    }
+
+
 def test_schema_drift_reports_changed_columns(spark, tmp_path):
     # Invented lake files: one stores an id as double.
     pq.write_table(pa.table({"a": pa.array([1], pa.int64()), "b": pa.array(["x"])}), str(tmp_path / "m1.parquet"))
