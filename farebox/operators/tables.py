@@ -10,53 +10,61 @@ dropping a name never deletes files.
 from __future__ import annotations
 
 import uuid
-from os.path import commonprefix
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from farebox.sources.landing import file_headers
+from farebox.session import run_folder
+from farebox.sources.landing import cell_fields, file_headers, header_names
 
 
 def _quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
 
+def _quote_column(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def register_external(
-    spark: SparkSession, name: str, path: str, fmt: str = "parquet", options: dict | None = None
+    spark: SparkSession, name: str, path: str, fmt: str = "parquet", options: dict | None = None, schema: StructType | None = None
 ) -> DataFrame:
     """Name files at ``path`` as a table without copying them."""
     spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
-    spark.catalog.createTable(name, path=path, source=fmt, **(options or {}))
+    spark.catalog.createTable(name, path=path, source=fmt, schema=schema, **(options or {}))
     return spark.table(name)
 
 
 def register_external_csv(spark: SparkSession, name: str, paths: str, options: dict | None = None) -> DataFrame:
     """Name headed CSV files as a view without copying them; cells bind by each file's own header.
 
-    An external CSV table binds by position, so the files of each distinct
-    header get a table of their own, ``<name>_1`` and so on, and ``name``
-    stacks these by column name.  A column that a file lacks is NULL.
+    An external CSV table binds by position, so ``<name>_files`` holds the cells
+    of all files as they stand, ``<name>_headers`` says where each file has which
+    column, and the view ``name`` joins the two.  A column that a file lacks is NULL.
     """
-    header = F.regexp_replace("header", "\\r$", "").alias("header")
-    groups = file_headers(spark, paths).groupBy(header).agg(F.sort_array(F.collect_list("path")).alias("paths"))
-    # One row per distinct header, with the names of its files.
-    parts = {}
-    for number, group in enumerate(groups.orderBy("header").collect(), 1):
-        root = commonprefix(group.paths).rpartition("/")[0]
-        files = ",".join(path[len(root) + 1 :] for path in group.paths)
-        location = f"{root}/{{{files}}}" if len(group.paths) > 1 else group.paths[0]
-        table = register_external(spark, f"{name}_{number}", location, "csv", {"header": "true", **(options or {})})
-        parts[f"{name}_{number}"] = {c.lower(): c for c in table.columns}
-    if not parts:
+    options = {"header": "true", **(options or {})}
+    # One row per file, which names it and its header.
+    headers = {r.path: header_names(r.header, options) for r in file_headers(spark, paths).collect()}
+    if not headers:
         raise FileNotFoundError(f"no CSV file at {paths}")
-    columns = {key: c for own in reversed(parts.values()) for key, c in own.items()}
-    selects = [
-        "SELECT " + ", ".join(f"{f'`{own[k]}`' if k in own else 'CAST(NULL AS STRING)'} AS `{c}`" for k, c in columns.items())
-        + f" FROM {_quote(part)}"
-        for part, own in parts.items()
-    ]
-    spark.sql(f"CREATE OR REPLACE VIEW {_quote(name)} AS " + " UNION ALL ".join(selects))
+    columns = {c.lower(): c for own in sorted(headers.values(), reverse=True) for c in own}
+    rows = []
+    for path, own in headers.items():
+        place = {c.lower(): i for i, c in enumerate(own)}
+        rows.append((path, [place.get(key) for key in columns]))
+    stored = run_folder(spark, "csv_headers")
+    spark.createDataFrame(rows, "path string, places array<int>").coalesce(1).write.parquet(stored)
+    register_external(spark, f"{name}_headers", stored)
+    width = max(map(len, headers.values()))
+    register_external(spark, f"{name}_files", paths, "csv", options, cell_fields(width))
+    cells = ", ".join(f"_c{i}" for i in range(width))
+    selects = ", ".join(f"get(cells, get(places, {i})) AS {_quote_column(c)}" for i, c in enumerate(columns.values()))
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {_quote(name)} AS SELECT /*+ BROADCAST(h) */ {selects} "
+        f"FROM (SELECT _metadata.file_path AS path, array({cells}) AS cells FROM {_quote(name + '_files')}) f "
+        f"JOIN {_quote(name + '_headers')} h ON f.path = h.path"
+    )
     return spark.table(name)
 
 

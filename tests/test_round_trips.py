@@ -43,3 +43,17 @@ def test_external_csv_binds_by_header(spark, tmp_path):
         (tmp_path / name).write_text(text)
     got = tables.register_external_csv(spark, "headed_files", f"{tmp_path}/*.csv")
     assert sorted(tuple(r) for r in got.select("id", "name").collect()) == [("1", "one"), ("2", "two"), ("3", None), ("4", "four")]
+
+
+def test_external_csv_is_one_table_for_all_headers(spark, tmp_path, capsys):
+    # Invented files that all differ in their header.
+    for number in range(12):
+        (tmp_path / f"{number}.csv").write_text(f"own_{number},id\nx,{number}\n")
+    named = lambda: {t.name for t in spark.catalog.listTables() if t.name.startswith("many_headers")}
+    got = tables.register_external_csv(spark, "many_headers", f"{tmp_path}/*.csv")
+    got.explain()
+    assert capsys.readouterr().out.count("FileScan csv") == 1
+    assert sorted(int(r.id) for r in got.select("id").collect()) == list(range(12))
+    before = named()
+    assert tables.register_external_csv(spark, "many_headers", f"{tmp_path}/1*.csv").count() == 3
+    assert named() == before
