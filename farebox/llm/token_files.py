@@ -16,6 +16,7 @@ import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -93,21 +94,29 @@ class ChunkTokenizer:
     def numbers(self, chunks: list[str], before: str) -> np.ndarray:
         """The number of each chunk, after encoding those that are new."""
         known = self.chunk_numbers[before]
-        found = np.array([known.get(chunk, -1) for chunk in chunks], np.int64)
-        missing = np.flatnonzero(found < 0).tolist()
-        if missing:
-            new = list({chunks[i]: None for i in missing})
-            parts = []
-            for chunk in new:
-                chunk = before + chunk
-                letters = LETTERS.match(chunk).end()
-                parts += chunk[:letters], chunk[letters:]
-            self.encode_parts(list({part: None for part in parts if part not in self.part_numbers}))
+        found = np.fromiter(map(known.get, chunks, repeat(-1)), np.int64, len(chunks))
+        missing = np.flatnonzero(found < 0)
+        if len(missing):
+            wanted = [chunks[i] for i in missing.tolist()]
+            new = list(dict.fromkeys(wanted))
+            leading, others = [before + chunk for chunk in new], [""] * len(new)
+            for i, chunk in enumerate(new):
+                if not chunk.isalpha():
+                    chunk = leading[i]
+                    letters = LETTERS.match(chunk).end()
+                    leading[i], others[i] = chunk[:letters], chunk[letters:]
+            parts = dict.fromkeys(leading) | dict.fromkeys(others)
+            self.encode_parts([part for part in parts if part not in self.part_numbers])
             known.update(zip(new, range(len(self.parts), len(self.parts) + len(new))))
-            numbers = np.array([self.part_numbers[part] for part in parts], np.int64).reshape(-1, 2)
-            blanks = np.array([(not c or c[0].isspace(), not c or c[-1].isspace()) for c in new])
+            numbers = np.empty((len(new), 2), np.int64)
+            for column, side in enumerate((leading, others)):
+                numbers[:, column] = np.fromiter(map(self.part_numbers.__getitem__, side), np.int64, len(side))
+            blanks = np.zeros((len(new), 2), bool)
+            for i, chunk in enumerate(new):
+                if not chunk or chunk.strip() != chunk:
+                    blanks[i] = not chunk or chunk[0].isspace(), not chunk or chunk[-1].isspace()
             self.parts, self.blanks = np.concatenate([self.parts, numbers]), np.concatenate([self.blanks, blanks])
-            found[missing] = [known[chunks[i]] for i in missing]
+            found[missing] = np.fromiter(map(known.__getitem__, wanted), np.int64, len(wanted))
         return found
 
     def encode(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
