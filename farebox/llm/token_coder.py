@@ -55,14 +55,15 @@ def choose(condition: np.ndarray, yes: np.ndarray, no: np.ndarray) -> np.ndarray
 class MixedModel:
     """What is known after some steps of a block, for ids below ``ids``.
 
-    An entry for a context holds the id that followed it and, in the two lowest
+    All numbers of a lane fit in 32 bits, which halves what has to be kept near the
+    processor.  An entry for a context holds the id that followed it and, in the two lowest
     bits, how sure that is: an id is replaced only when it has lost all trust.
     """
 
     def __init__(self, ids: int):
         self.ids = ids
-        self.after_one = np.zeros(ids, np.int64)
-        self.after_two = np.zeros(PAIRS, np.int64)
+        self.after_one = np.zeros(ids, np.int32)
+        self.after_two = np.zeros(PAIRS, np.int32)
         self.seen = np.zeros(ids, np.int64)
         self.unseen: list[np.ndarray] = []  # steps not yet counted in ``seen``
         self.coded = self.next_count = 0
@@ -78,11 +79,11 @@ class MixedModel:
             self.unseen = []
         width = 1 + self.seen * (SLOTS - self.ids) // max(self.coded, 1)
         width[0] += SLOTS - width.sum()
-        self.width, self.first = width, np.cumsum(width) - width
-        self.owner = np.repeat(np.arange(self.ids), width)
+        self.width, self.first = width.astype(np.int32), (np.cumsum(width) - width).astype(np.int32)
+        self.owner = np.repeat(np.arange(self.ids, dtype=np.int32), width)
 
     def weigh(self) -> None:
-        odds = np.minimum(self.right[:, 1:] * (SLOTS / self.right[:, :1]), MOST).astype(np.int64)
+        odds = np.minimum(self.right[:, 1:] * (SLOTS / self.right[:, :1]), MOST).astype(np.int32)
         self.weight_one, self.weight_two = odds[:, 0].copy(), odds[:, 1].copy()
 
     def predict(self, last: np.ndarray, before: np.ndarray) -> None:
@@ -91,7 +92,7 @@ class MixedModel:
         self.pair = (last * 0x2C1B3C6D ^ before * 0x297A2D39) >> 15 & (PAIRS - 1)
         self.known_one, self.known_two = look_up(self.after_one, last), look_up(self.after_two, self.pair)
         self.one, self.two = self.known_one >> 2, self.known_two >> 2
-        self.kind = (self.known_one & 3) | (self.known_two & 3) << 2 | (self.one == self.two).astype(np.int64) << 4
+        self.kind = (self.known_one & 3) | (self.known_two & 3) << 2 | (self.one == self.two).astype(np.int32) << 4
         self.add_one, self.add_two = look_up(self.weight_one, self.kind), look_up(self.weight_two, self.kind)
         self.total = self.add_one + self.add_two + SLOTS
 
@@ -113,7 +114,7 @@ class MixedModel:
     def learn(self, ids: np.ndarray) -> None:
         """Take in the ids of a step."""
         one, two, fresh = self.one == ids, self.two == ids, ids << 2
-        outcome = self.kind * 3 + one + two * (2 - one.astype(np.int64))
+        outcome = self.kind * 3 + one + two * (2 - one.astype(np.int32))
         self.right += np.bincount(outcome, minlength=96).reshape(32, 3)
         for entries, at, known, hit in (
             (self.after_one, self.last, self.known_one, one), (self.after_two, self.pair, self.known_two, two),
@@ -167,10 +168,10 @@ def encode_block(ids: np.ndarray, vocabulary: int) -> bytes:
     """A block of ids below ``vocabulary``, as header and words."""
     lanes = lanes_of(len(ids))
     steps = -(-len(ids) // lanes)
-    grid = np.zeros((lanes, steps), np.int64)
+    grid = np.zeros((lanes, steps), np.int32)
     grid.reshape(-1)[: len(ids)] = ids
     model, ranges = MixedModel(vocabulary), Ranges(lanes)
-    last = before = np.zeros(lanes, np.int64)
+    last = before = np.zeros(lanes, np.int32)
     every, at, words = np.arange(lanes), [], []
     for step in np.ascontiguousarray(grid.T):
         model.predict(last, before)
@@ -205,11 +206,11 @@ def decode_block(data: bytes, start: int, vocabulary: int) -> tuple[np.ndarray,
     grid = np.empty((-(-count // lanes), lanes), np.int32)
     model, ranges = MixedModel(vocabulary), Ranges(lanes)
     code, at = words[:lanes] << WORD | words[lanes : 2 * lanes], 2 * lanes
-    last = before = np.zeros(lanes, np.int64)
+    last = before = np.zeros(lanes, np.int32)
     for step in range(len(grid)):
         model.predict(last, before)
         part = ranges.parts(model.total)
-        grid[step] = ids = model.find(np.minimum(ranges.part_of(code, part), model.total - 1))
+        grid[step] = ids = model.find(np.minimum(ranges.part_of(code, part), model.total - 1).astype(np.int32))
         settled, _ = ranges.narrow(part, *model.span(ids))
         if at + len(settled) > len(words):
             raise DamagedBlock("the block has too few words")

@@ -11,17 +11,14 @@ record of a file is the number of token ids in it, as eight big-endian bytes.
 from __future__ import annotations
 
 import os
-import re
 import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from farebox.llm.common import in_small_batches
@@ -36,28 +33,82 @@ RECORD_MARK = b"TOK1"
 #: Bytes of text whose documents share a record, if they are shorter than that.
 TEXT_AT_ONCE = 8_000_000
 
-#: Chunks of text, and parts of them, that a worker remembers besides those of one batch; some 300 MB.
+#: Parts of texts that a worker remembers besides those of one batch; some 200 MB.
 REMEMBERED = 1_000_000
 
 #: The token that ends each document.
 END_TOKEN = 2
 
-#: A space that the tokenizer takes as the start of a word, wherever it is.
-WORD_START = re.compile(r"(?<=\S) (?=\S)")
+#: Kinds of bytes.  Next to an unclear one no text is cut; of others it is only known that they aren't blank.
+UNCLEAR, OTHER, LETTER, DIGIT, MARK, APOSTROPHE, BREAK, SPACE = range(8)
 
-#: The letters that a chunk starts with; the tokenizer cuts behind them.
-LETTERS = regex.compile(r"(?: ?\p{L}+)?")
+#: What may lie between two bytes: the start of a part always, before the last blank of several, or after that.
+INSIDE, CUT, LAST_BLANK, AFTER_BREAK = range(4)
 
+#: Characters of several bytes that are blank, or no letters in spite of their first byte.
+UNCLEAR_CHARACTERS = [c.encode() for c in map(chr, range(0x80, 0x10000)) if c.isspace() or c in "\u180e\xd7\xf7"]
 
-class ChunkTokenizer:
-    """Token ids of texts, with every part between two single spaces encoded once.
 
-    The tokenizer cuts texts before each single space between two characters
-    that are not blank, and behind each run of letters, and encodes what lies
-    between on its own.  So a chunk between two such spaces consists of two
-    parts, its leading letters and the rest, that have the same tokens wherever
-    they occur.
+def kind_of(byte: int) -> int:
+    if byte >= 0x80:  # the first bytes of Latin and Cyrillic letters, or any other
+        return LETTER if 0xC3 <= byte <= 0xC9 or byte in (0xD0, 0xD1) else OTHER
+    character = chr(byte)
+    if character in " '":
+        return SPACE if character == " " else APOSTROPHE
+    if character in "\t\n\v\f\r":
+        return BREAK
+    if character.isalnum():
+        return LETTER if character.isalpha() else DIGIT
+    return MARK if character.isprintable() else UNCLEAR
+
+
+def between(one: int, two: int) -> int:
+    """What lies between two neighbouring bytes of these kinds."""
+    if UNCLEAR in (one, two) or one == SPACE and two < BREAK:
+        return INSIDE
+    if two >= BREAK:
+        return LAST_BLANK if one >= BREAK else CUT
+    if one == BREAK:
+        return AFTER_BREAK
+    # An apostrophe may belong to the letters behind it, as in "don't".
+    alike = one == two or {one, two} == {MARK, APOSTROPHE} or (one, two) == (APOSTROPHE, LETTER)
+    return INSIDE if alike or OTHER in (one, two) else CUT
+
+
+KINDS = bytes(map(kind_of, range(256)))
+LETTER_STARTS = bytes(byte >= 0x80 and KINDS[byte] == LETTER for byte in range(256))
+BETWEEN = bytes(between(pair >> 3, pair & 7) for pair in range(64)) + bytes(192)
+
+
+def part_bounds(data: bytes, texts: np.ndarray) -> np.ndarray:
+    """Where parts of the texts start that the tokenizer encodes on their own, and the end.
+
+    ``texts`` holds the same for the texts, which follow each other in ``data``.
+    The tokenizer cuts before and behind each run of letters, of digits, of marks
+    and of blanks, but leaves a single space, or the last one of several blanks,
+    with what follows.  Where that is not certain from a few bytes, a part goes on.
     """
+    others = data.translate(None, bytes(range(0x80)))
+    for character in UNCLEAR_CHARACTERS:
+        if character in others:
+            data = data.replace(character, bytes(len(character)))
+    kinds = np.frombuffer(bytearray(data.translate(KINDS)), np.uint8)
+    if others:
+        np.copyto(kinds[1:], LETTER, where=np.frombuffer(data.translate(LETTER_STARTS), bool)[:-1])
+    found = np.zeros(len(data) + 1, np.uint8)
+    found[1:-1] = np.frombuffer((kinds[:-1] << 3 | kinds[1:]).tobytes().translate(BETWEEN), np.uint8)
+    found[texts] = CUT
+    at = np.flatnonzero(found == LAST_BLANK)
+    after = kinds.take(at + 1, mode="clip")
+    text_ends = texts.take(np.searchsorted(texts, at, "right"))
+    found[at[(after == UNCLEAR) | (after >= BREAK) | (at + 1 == text_ends)]] = INSIDE
+    at = np.flatnonzero(found == AFTER_BREAK)
+    found[at[kinds.take(at - 2, mode="clip") == UNCLEAR]] = INSIDE
+    return np.flatnonzero(found)
+
+
+class PartTokenizer:
+    """Token ids of texts, with each distinct part of them encoded once."""
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
@@ -66,103 +117,43 @@ class ChunkTokenizer:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their names in a text are text
         self.vocabulary = self.tokenizer.get_vocab_size(with_added_tokens=True)
-        self.forget_parts()
-
-    def forget_parts(self) -> None:
-        self.part_numbers = {"": 0}
-        self.tokens = np.zeros(1 << 20, np.int32)
-        self.starts = np.zeros(2, np.int64)
-        self.forget_chunks()
-
-    def forget_chunks(self) -> None:
-        #: Chunks by what stands before them: nothing, at the start of a text, or a space.
-        self.chunk_numbers: dict[str, dict[str, int]] = {"": {}, " ": {}}
-        #: For each chunk, the numbers of its parts, and whether it opens or closes with a blank.
-        self.parts, self.blanks = np.zeros((0, 2), np.int64), np.zeros((0, 2), bool)
-
-    def encode_parts(self, parts: list[str]) -> None:
-        """Store the tokens of parts that are not known yet."""
-        encoding = self.tokenizer.encode(parts, is_pretokenized=True, add_special_tokens=False)
-        ids, part_of = np.array(encoding.ids, np.int32), np.array(encoding.word_ids, np.int64)
-        used = self.starts[-1]
-        while used + len(ids) > len(self.tokens):
-            self.tokens = np.concatenate([self.tokens, np.zeros_like(self.tokens)])
-        self.tokens[used : used + len(ids)] = ids
-        self.starts = np.concatenate([self.starts, used + np.cumsum(np.bincount(part_of, minlength=len(parts)))])
-        self.part_numbers.update(zip(parts, range(len(self.part_numbers), len(self.part_numbers) + len(parts))))
-
-    def numbers(self, chunks: list[str], before: str) -> np.ndarray:
-        """The number of each chunk, after encoding those that are new."""
-        known = self.chunk_numbers[before]
-        found = np.fromiter(map(known.get, chunks, repeat(-1)), np.int64, len(chunks))
-        missing = np.flatnonzero(found < 0)
-        if len(missing):
-            wanted = [chunks[i] for i in missing.tolist()]
-            new = list(dict.fromkeys(wanted))
-            leading, others = [before + chunk for chunk in new], [""] * len(new)
-            for i, chunk in enumerate(new):
-                if not chunk.isalpha():
-                    chunk = leading[i]
-                    letters = LETTERS.match(chunk).end()
-                    leading[i], others[i] = chunk[:letters], chunk[letters:]
-            parts = dict.fromkeys(leading) | dict.fromkeys(others)
-            self.encode_parts([part for part in parts if part not in self.part_numbers])
-            known.update(zip(new, range(len(self.parts), len(self.parts) + len(new))))
-            numbers = np.empty((len(new), 2), np.int64)
-            for column, side in enumerate((leading, others)):
-                numbers[:, column] = np.fromiter(map(self.part_numbers.__getitem__, side), np.int64, len(side))
-            blanks = np.zeros((len(new), 2), bool)
-            for i, chunk in enumerate(new):
-                if not chunk or chunk.strip() != chunk:
-                    blanks[i] = not chunk or chunk[0].isspace(), not chunk or chunk[-1].isspace()
-            self.parts, self.blanks = np.concatenate([self.parts, numbers]), np.concatenate([self.blanks, blanks])
-            found[missing] = np.fromiter(map(known.__getitem__, wanted), np.int64, len(wanted))
+        self.known: dict[str, bytes] = {}  # the token ids of parts, four bytes each
+
+    def tokens(self, parts: list[str]) -> list[bytes]:
+        """The token ids of distinct parts, after encoding those that are new."""
+        found = list(map(self.known.get, parts))
+        missing = [i for i, ids in enumerate(found) if ids is None]
+        if missing:
+            new = [parts[i] for i in missing]
+            encoding = self.tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
+            ids = np.array(encoding.ids, np.int32).tobytes()
+            ends = (4 * np.cumsum(np.bincount(encoding.word_ids, minlength=len(new)))).tolist()
+            for i, part, start, stop in zip(missing, new, [0, *ends], ends):
+                self.known[part] = found[i] = ids[start:stop]
         return found
 
     def encode(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
         """All token ids of the texts, each followed by ``end``, and how many each text has."""
-        if len(self.part_numbers) > REMEMBERED:
-            self.forget_parts()
-        if len(self.parts) > REMEMBERED:
-            self.forget_chunks()
-        split = pc.split_pattern(texts, " ")
-        bounds = split.offsets.to_numpy().astype(np.int64)
-        bounds -= bounds[0]
-        coded = split.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        at = coded.indices.to_numpy()
-        chunks = self.numbers(distinct.tolist(), " ")[at]
-        # Spaces next to other blanks don't start a word; such texts are cut one by one.
-        opens, closes = self.blanks[chunks].T
-        opens[bounds[:-1]] = closes[bounds[1:] - 1] = False
-        irregular = np.unique(np.searchsorted(bounds, np.flatnonzero(opens | closes), "right") - 1)
-        chunks[bounds[:-1]] = self.numbers(distinct[at[bounds[:-1]]].tolist(), "")
-        if len(irregular):
-            cuts = [WORD_START.split(texts[i].as_py()) for i in irregular.tolist()]
-            first = self.numbers([cut[0] for cut in cuts], "")
-            others = self.numbers([chunk for cut in cuts for chunk in cut[1:]], " ")
-            others = np.split(others, np.cumsum([len(cut) - 1 for cut in cuts])[:-1])
-            pieces = np.split(chunks, bounds[1:-1])
-            for i, text in enumerate(irregular.tolist()):
-                pieces[text] = np.append(first[i], others[i])
-            chunks, bounds = np.concatenate(pieces), np.concatenate([[0], np.cumsum([len(p) for p in pieces])])
-        parts = self.parts[chunks].reshape(-1)
-        start = self.starts[parts]
-        length = self.starts[parts + 1] - start
-        before = np.concatenate([[0], np.cumsum(length)])
-        counts = before[2 * bounds[1:]] - before[2 * bounds[:-1]] + 1
-        text_ends = np.cumsum(counts)
-        ids = np.full(text_ends[-1], end, np.int32)
-        inside = np.ones(len(ids), bool)
-        inside[text_ends - 1] = False
-        ids[inside] = self.tokens[np.arange(before[-1]) + np.repeat(start - before[:-1], length)]
-        return ids, counts
+        if len(self.known) > REMEMBERED:
+            self.known = {}
+        data = b"".join(texts.cast(pa.binary()).to_pylist())
+        bounds = np.concatenate([[0], np.cumsum(pc.binary_length(texts).to_numpy())])
+        starts = part_bounds(data, bounds)
+        parts = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data))
+        parts = parts.dictionary_encode()
+        tokens = self.tokens(parts.dictionary.to_numpy(zero_copy_only=False).tolist())
+        tokens.append(np.int32(end).tobytes())
+        text_ends = np.searchsorted(starts, bounds[1:])
+        order = np.insert(parts.indices.to_numpy(), text_ends, len(tokens) - 1)
+        _, offsets, ids = pa.array(tokens, pa.large_binary()).take(pa.array(order)).buffers()
+        stops = np.frombuffer(offsets, np.int64)[text_ends + np.arange(1, len(texts) + 1)] // 4
+        return np.frombuffer(ids, np.int32, stops[-1]), np.diff(stops, prepend=0)
 
 
 @lru_cache(maxsize=1)
-def chunk_tokenizer(definition: str) -> ChunkTokenizer:
+def part_tokenizer(definition: str) -> PartTokenizer:
     """One tokenizer for all tasks that a Python worker runs."""
-    return ChunkTokenizer(definition)
+    return PartTokenizer(definition)
 
 
 def record(doc_ids: pa.Array, counts: np.ndarray, ids: np.ndarray, vocabulary: int) -> bytes:
@@ -207,7 +198,7 @@ def write_token_files(
     definition = spark.read.text(tokenizer_file, wholetext=True).first().value
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = chunk_tokenizer(definition)
+        tokenizer = part_tokenizer(definition)
         total = 0
 
         def packed(waiting: list[pa.RecordBatch]) -> pa.RecordBatch:

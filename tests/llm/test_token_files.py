@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,6 +18,13 @@ ODD_TEXTS = [
 ]
 
 
+#: Characters at whose borders a tokenizer cuts in different ways, or not at all.
+PIECES = [
+    *"aBsé\u0416\xd7\u5b57\u0639\u0301\xb212'.,_ ", "'s", "'ll", "  ", *"\n\t\r\0\x1c\x7f\x85\xa0\u2003\u3000\u180e\u200b\u201d",
+    "\U0001f600", "<|endoftext|>",
+]
+
+
 @pytest.fixture(scope="module")
 def tokenizer():
     library = pytest.importorskip("tokenizers")
@@ -43,6 +52,28 @@ def test_files_hold_the_ids_of_the_library_in_order(spark, tmp_path, tokenizer):
         start += len(expected)
 
 
+def part_tokenizer():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        return token_files.PartTokenizer(file.read())
+
+
+def test_texts_are_cut_only_where_the_library_cuts(tokenizer):
+    draw, parts = random.Random(3), part_tokenizer()
+    for _ in range(20):
+        texts = ["".join(draw.choices(PIECES, k=draw.randrange(9))) for _ in range(1_000)]
+        ids, counts = parts.encode(pa.array(texts), 2)
+        expected = [found.ids + [2] for found in tokenizer.encode_batch(texts, add_special_tokens=False)]
+        assert counts.tolist() == [len(e) for e in expected]
+        assert ids.tolist() == [i for e in expected for i in e]
+
+
+def test_a_word_is_encoded_once_whatever_stands_around_it():
+    words, parts = ["alpha", "beta", "gamma"], part_tokenizer()
+    marks, gaps = [",", ".", " -"], ["\n", "\n\n", ": ", "!"]
+    parts.encode(pa.array([f"{a}{m} {b}{g}{a}" for a in words for b in words for m in marks for g in gaps]), 2)
+    assert set(parts.known) == {*words, *(f" {word}" for word in words), *marks, "\n", ":", "!"}
+
+
 def test_repeated_ids_and_empty_tables(spark, tmp_path):
     documents = spark.createDataFrame([(1, "a"), (1, "b c"), (1, "a")], "doc_id long, text string")
     found = written(spark, tmp_path, documents).orderBy("start").collect()
