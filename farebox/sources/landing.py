yellow_csv_to_lake: count, bind and reject files without rereading or shuffling the text

Symptom: yellow_csv_to_lake read the landed text five times and moved every line between tasks twice, only to look up its file's header and whether the file was rejected.
Evidence: On 2.5 million trips it read 22.6 million rows, wrote 850 MB of shuffle in 15 exchanges and took 1930 CPU seconds a GB; two joins with one row per file were planned as sort-merge joins, since Spark did not know how short those lists are.
Fix: The line counts, the headers and the rejected files are each worked out once and stored. Read from files, the short lists have a known size, and Spark sends them to where the lines are; a list that is too long is still joined by a shuffle.
Effect: at 1 GB of input CPU 1719 -> 1754 s, shuffle 8.44 -> 3.64 GB, spill 0.00 -> 0.00 GB, read 18.04 -> 11.60 GB, longest task 39 -> 47 s, peak JVM execution memory of a task 772 -> 772 MB; at 6 GB of input CPU 8629 -> 8224 s, shuffle 50.64 -> 21.83 GB, spill 11.46 -> 7.98 GB, read 108.26 -> 69.62 GB, longest task 123 -> 59 s, peak JVM execution memory of a task 1812 -> 2248 MB; with hot keys, at 1 GB of input CPU 1682 -> 1567 s, shuffle 8.29 -> 3.57 GB, spill 0.00 -> 0.00 GB, read 18.02 -> 11.59 GB, longest task 47 -> 42 s, peak JVM execution memory of a task 772 -> 772 MB.

@@ -63,12 +63,16 @@ def landed_lines(spark: SparkSession, root: str, glob: str = "*.csv") -> DataFra
     return split_file_lines(files, root)
 
 
-def numbered_lines(spark: SparkSession, root: str, glob: str = "*") -> DataFrame:
+def numbered_lines(spark: SparkSession, root: str, glob: str = "*", counts_at: str | None = None) -> DataFrame:
     """Every text file under ``root`` as numbered lines without their endings, however large it is.
 
     Spark reads a large file in several splits.  Lines are counted for each
     split first, so that each knows how many lines precede it.  Gzip files,
     which can't be split, are read as well.
+
+    With ``counts_at``, a new folder, lines are counted at once and the counts
+    kept there, for jobs that read the lines several times.  How Spark splits
+    files must then stay as set until the lines are read.
     """
     lines = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob).text(root).select(
         F.col("_metadata.file_path").alias("path"),
@@ -84,6 +88,9 @@ def numbered_lines(spark: SparkSession, root: str, glob: str = "*") -> DataFrame
         _relative(F.col("path"), root).alias("file_name"),
         (F.coalesce(before, F.lit(0)) - F.col("first") + 1).alias("shift"),
     )
+    if counts_at:
+        starts.write.parquet(counts_at)
+        starts = spark.read.parquet(counts_at)
     # One row per split, so a broadcast is small beside the text, which stays where it was read.
     return lines.join(F.broadcast(starts), ["path", "split"]).select(
         "file_name", (F.col("id") + F.col("shift")).alias("line_no"), "line"

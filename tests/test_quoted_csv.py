@@ -10,6 +10,7 @@ from datetime import datetime
 from farebox.plans import ingest
 from farebox.schemas import YELLOW_LAYOUT
 from farebox.session import sql_settings
+from farebox.sources.csv_lines import stage_files
 from farebox.sources.landing import numbered_lines
 
 HEADER = ["tip_amount", "VENDORID", "pickup_place", "tpep_pickup_datetime", "trip_distance", "store_and_fwd_flag"]
@@ -46,6 +47,47 @@ def test_lines_are_numbered_where_they_are_read(spark, tmp_path):
     assert "SortMergeJoin" not in plan
 
 
+def test_counted_lines_are_read_in_one_scan(spark, tmp_path):
+    write_files(tmp_path / "in", {"2019-01": "a\n\nb\n", "2019-02": "c\n", "2019-03": ""})
+    root = str(tmp_path / "in")
+    lines = numbered_lines(spark, root, counts_at=str(tmp_path / "counts"))
+    assert sorted(map(tuple, lines.collect())) == sorted(map(tuple, numbered_lines(spark, root).collect()))
+    assert lines._jdf.queryExecution().sparkPlan().toString().count("FileScan text") == 1
+
+
+def test_few_rejected_files_cause_no_shuffle_of_all_rows(spark, tmp_path):
+    names = [f"yellow_tripdata_2019-0{n}.csv" for n in (1, 2)]
+    texts = ["VendorID,pickup_place"] + [f"{i * i},{i}" for i in range(5000)]
+    lines = [(name, i, bytearray(text, "utf-8")) for name in names for i, text in enumerate(texts, 1)]
+    lines.append((names[1], len(texts) + 1, bytearray(b"x,")))
+    lines = spark.createDataFrame(lines, "file_name string, line_no long, line binary")
+    with sql_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "5000"}):
+        staged = stage_files(lines, YELLOW_LAYOUT, str(tmp_path / "staged"))
+        plan = staged.rows._jdf.queryExecution().sparkPlan().toString()
+        assert staged.rows.count() == 5000
+    assert [tuple(r) for r in staged.rejected.collect()] == [(names[1], 1)]
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_files_without_rows_and_odd_headers(spark, tmp_path):
+    rows = "1,a,2019-01-01 00:00:00\n" * 2
+    write_files(tmp_path / "in", {
+        "2019-01": "",
+        "2019-02": "VendorID,Place,tpep_pickup_datetime\n",
+        "2019-03": "VendorID,place,vendorid\n" + rows,
+        "2019-04": "\n" + rows,
+        "2019-05": "VENDORID,PLACE,\n1,,\n\n1,,\n",
+        "2019-06": "VendorID\n7\n",
+        "2018-07": "VendorID,unread\n7,7\n",
+    })
+    report = ingest.run_csv_files_to_lake(spark, str(tmp_path / "in"))
+    assert report.output.columns == [*YELLOW_LAYOUT.names, "PLACE", "year", "month"]
+    assert report.details["rejected_files"] == [f"yellow_tripdata_2019-0{n}.csv" for n in (3, 4)]
+    assert sorted((r.month, r.VendorID, r.PLACE) for r in report.output.collect()) == [(5, 1, None), (5, 1, None), (6, 7, None)]
+    nothing = ingest.run_csv_files_to_lake(spark, str(tmp_path / "in"), years=(2031,))
+    assert nothing.details["rejected_files"] == [] and nothing.output.count() == 0
+
+
 def test_quoted_cells_are_read_as_a_csv_reader_does(spark, tmp_path):
     draw = random.Random(6)
     places = ["", ' "Q", é ', ",", '"', '""', "a,b", " blank ", "plain", "Queens, J''F \"K\""]
