op9_near_duplicates: leave out pairs with too few common shingles before their texts are sent

Symptom: op9_near_duplicates moved 6.7 times as much data between tasks for 5 times the documents.
Evidence: From 0.10 to 0.51 GB shuffle went from 257 to 1716 MB, a power of 1.18. The index itself grew in proportion; the texts sent for a comparison went from 49 to 570 MB, mostly for pairs that share one phrase and are not similar. The chance of such a pair rises with the number of texts.
Fix: Each group of texts knows how many shingles of its prefix occur in other prefixes. If the smaller of two such counts cannot add up to a similarity of 0.75, the pair is dropped before its texts are read. No similar pair is lost, so links and components are the same.
Effect: at 0.6 GB of input CPU 1040 -> 910 s, shuffle 2.22 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 3.02 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 282 -> 268 MB; at 6 GB of input CPU 14437 -> 6830 s, shuffle 77.63 -> 36.37 GB, spill 0.00 -> 0.00 GB, read 30.20 -> 30.20 GB, longest task 42 -> 35 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 0.6 GB of input CPU 589 -> 552 s, shuffle 0.52 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.89 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 112 -> 114 MB.

@@ -6,7 +6,8 @@ linked sets then share a shingle within the first quarter of either.  Documents
 with the same number of shingles and the same prefix form one group, and only
 groups are compared through an index of prefixes.  Groups that share a shingle
 and pass the length and position filters are expanded into their members, whose
-whole sets are compared.
+whole sets are compared.  Most unrelated texts that share a phrase have few other
+common shingles in their prefixes; too few to be similar, so they are not compared.
 
 Documents that are already connected need no comparison among themselves, so
 a first round compares each document with the first one of its index entries,
@@ -165,10 +166,17 @@ def prefix_index(leaders: DataFrame, frequencies: np.ndarray) -> DataFrame:
     return leaders.select("doc_id", "text").mapInPandas(index, "shingle long, group_id long, size int, position int")
 
 
-def can_link(size: Column, position: Column, other_size: Column, other_position: Column) -> Column:
-    """Whether two sets that first share a shingle at these places of their prefixes can be similar enough."""
+def can_link(entry: str, other: str) -> Column:
+    """Whether two sets whose entries are for the first shingle that both prefixes have can be similar enough.
+
+    Of the set whose prefix ends first, all shingles that both sets share lie
+    behind its prefix or are common to both prefixes.
+    """
     part, whole = SIMILAR
-    shared = F.least(size - position, other_size - other_position)
+    size, position, common = (F.col(f"{entry}.{name}") for name in ("size", "position", "common"))
+    other_size, other_position, other_common = (F.col(f"{other}.{name}") for name in ("size", "position", "common"))
+    behind = F.ceil(F.greatest(size, other_size) * part / whole) - 1
+    shared = F.least(size - position, other_size - other_position, F.least(common, other_common) + behind)
     lengths = F.least(size, other_size) * whole >= F.greatest(size, other_size) * part
     return lengths & (shared * (part + whole) >= (size + other_size) * part)
 
@@ -222,11 +230,13 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
     found = F.count("*").over(Window.partitionBy("shingle"))
     shared = prefix_index(leaders, frequencies).withColumn("_n", found).where("_n > 1").drop("_n")
+    # How many shingles of its prefix a group has in common with any others.
+    shared = shared.withColumn("common", F.count("*").over(Window.partitionBy("group_id")).cast("int"))
     entries = materialised(shared.join(members, "group_id").drop("group_id"))
 
-    first = entries.groupBy("shingle").agg(F.min(F.struct("class_id", "size", "position")).alias("f"))
-    fits = can_link(F.col("f.size"), F.col("f.position"), F.col("size"), F.col("position"))
-    pairs = entries.join(first, "shingle").where(fits).select(F.col("f.class_id").alias("a"), F.col("class_id").alias("b"))
+    first = entries.groupBy("shingle").agg(F.min(F.struct("class_id", "size", "position", "common")).alias("f"))
+    pairs = entries.alias("e").join(first, "shingle").where(can_link("f", "e"))
+    pairs = pairs.select(F.col("f.class_id").alias("a"), F.col("e.class_id").alias("b"))
     pairs = pairs.unionByName(members.select(F.col("group_id").alias("a"), F.col("class_id").alias("b")))
     compared = materialised(pairs.where("a != b").distinct())
     links = materialised(verified(documents, compared))
@@ -262,8 +272,7 @@ def still_apart(entries: DataFrame, members: DataFrame, components: DataFrame) -
             .select(F.col("x.class_id").alias("a"), F.col("y.class_id").alias("b"))
         )
 
-    fits = can_link(F.col("x.size"), F.col("x.position"), F.col("y.size"), F.col("y.position"))
-    return apart(entries, "shingle", fits).unionByName(apart(members, "group_id", F.lit(True))).distinct()
+    return apart(entries, "shingle", can_link("x", "y")).unionByName(apart(members, "group_id", F.lit(True))).distinct()
 
 
 def link_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

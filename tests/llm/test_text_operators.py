@@ -237,6 +237,41 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicates.near_duplicates(rows.limit(0)).count() == 0
 
 
+def test_texts_with_one_common_phrase_are_not_compared(spark, monkeypatch):
+    draw, compared = random.Random(8), []
+    text = lambda n: [str(draw.random()) for _ in range(n)]
+    copied, texts = text(200), []
+    for _ in range(10):
+        # What else they say comes three times, so the phrase is rare.
+        phrase = text(6)
+        texts += [" ".join(phrase + text(200) * 3) for _ in range(2)]
+    texts += [" ".join(copied), " ".join(copied[:190] + text(10)), " ".join(copied[:160])]
+    verified = near_duplicates.verified
+    monkeypatch.setattr(near_duplicates, "verified", lambda rows, pairs: compared.append(pairs) or verified(rows, pairs))
+    rows = documents(spark, texts)
+    found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(rows).collect()}
+    assert found == {i: min(i, 20) for i in range(23)}
+    assert all(min(pair) >= 20 for pairs in compared for pair in pairs.collect())
+
+
+def test_similar_sets_always_pass_the_filters(spark):
+    import numpy as np
+
+    draw, counts, rows = np.random.default_rng(9), np.ones(near_duplicates.COUNTERS, np.int64), []
+    for _ in range(400):
+        base = np.unique(draw.integers(0, 2**63, draw.integers(1, 60), dtype=np.uint64))
+        drop, add = draw.integers(0, len(base) // 4 + 1), draw.integers(0, len(base) // 4 + 1)
+        other = np.unique(np.append(base[drop:], draw.integers(0, 2**63, add, dtype=np.uint64)))
+        both = len(np.intersect1d(base, other))
+        if 4 * both >= 3 * (len(base) + len(other) - both):
+            starts = [near_duplicates.prefix(s, counts).tolist() for s in (base, other)]
+            common = [s for s in starts[0] if s in starts[1]]
+            rows.append([(len(s), start.index(common[0]), len(common)) for s, start in zip((base, other), starts)])
+    entry = "struct<size:int,position:int,common:int>"
+    pairs = spark.createDataFrame(rows, f"x {entry}, y {entry}")
+    assert len(rows) > 100 and pairs.where(near_duplicates.can_link("x", "y")).count() == len(rows)
+
+
 def test_likelihoods(spark):
     import numpy as np
 
