@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farebox.functions import times
-from farebox.session import prepare
+from farebox.session import prepare, run_folder
 from farebox.sources.tables import read_table
 
 UNKNOWN_ZONES = (264, 265)
@@ -114,6 +114,7 @@ def value_drift(spark: SparkSession, folder: str) -> DataFrame:
     month has nothing but missing values.
 
     Trips are counted by value first, so what follows handles distinct values.
+    The counts are stored, as the months are taken from them as well.
     """
     file_month = [F.regexp_extract("source_file", r"(\d{4})-(\d{2})", i).try_cast("int") for i in (1, 2)]
     cells = F.array(*[
@@ -121,11 +122,16 @@ def value_drift(spark: SparkSession, folder: str) -> DataFrame:
     ])
     counts = (
         _yellow(spark, folder)
-        .select((file_month[0] * 12 + file_month[1] - 1).alias("month"), F.inline(cells))
+        # Before the cells become rows, or each of them would parse the file's name.
+        .withColumn("month", file_month[0] * 12 + file_month[1] - 1)
         .filter(F.col("month").isNotNull())
+        .select("month", F.inline(cells))
         .groupBy("month", "column", "value")
         .agg(F.count("*").alias("trips"))
     )
+    counts_at = run_folder(spark, "value_counts")
+    counts.write.parquet(counts_at)
+    counts = spark.read.parquet(counts_at)
     # A handful of rows: one for each month.
     months = counts.select("month").distinct().select(
         "month", F.lead("month").over(Window.orderBy("month")).alias("next"), F.lag("month").over(Window.orderBy("month")).alias("before")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from farebox.models import tip_model
 from farebox.plans import models, quality, statement_sql, statement_names, reports, warehouse
@@ -159,3 +160,22 @@ def test_preview_rows_come_from_the_table(spark, odd):
         rows = reports.preview_rows(spark, odd, n).collect()
         assert len(rows) == min(n, sum(table.values()))
         assert all(table[r] >= c for r, c in Counter(as_multiset(rows)).items())
+
+
+def test_value_drift_of_odd_rows_reads_the_trips_once(spark, tmp_path):
+    numbers = {c: "double" for c in quality.DRIFT_NUMBERS} | {c: "bigint" for c in quality.DRIFT_CATEGORIES}
+    rows = [
+        ("a_2020-01.csv", 1.0, 5), ("a_2020-01.csv", 1.0, 5), ("a_2020-01.csv", None, None), ("b_2020-01.csv", 2.0, 6),
+        ("b_2020-01.csv", 2.0, 6), ("a_2020-03.csv", 2.0, None), ("a_2020-03.csv", float("nan"), None), ("a_2020-04.csv", 2.0, 6),
+        ("no month.csv", 9.0, 9), (None, 9.0, 9),
+    ]
+    trips = spark.createDataFrame(rows, "source_file string, fare_amount double, payment_type bigint")
+    missing = {c: F.lit(None).cast(kind) for c, kind in numbers.items() if c not in trips.columns}
+    trips.withColumns(missing).write.parquet(str(tmp_path / "yellow_trips.parquet"))
+    drift = quality.value_drift(spark, str(tmp_path))
+    found = {(r.year, r.month, r.column): (r.null_share, r.drift) for r in drift.collect()}
+    assert len(found) == drift.count() == 2 * len(numbers)
+    assert found[2020, 3, "fare_amount"] == (0.0, 0.5) and found[2020, 4, "fare_amount"] == (0.0, 0.5)
+    assert found[2020, 3, "payment_type"] == (1.0, None) and found[2020, 4, "payment_type"] == (0.0, None)
+    assert found[2020, 4, "tip_amount"] == (1.0, None)
+    assert not any("yellow_trips" in name for name in drift.inputFiles())
